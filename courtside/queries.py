@@ -11,8 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import features, games, team_stats
+from courtside.columns import FEATURE_COLUMNS, WIDE_NUMERIC_SIDE_COLUMNS
+from courtside.model import normalizer, training, vocabulary
+from courtside.model.classifier import evaluation, pick_winner, win_probability
+from courtside.operators import features, games, matching, profiles, records, sampling, team_stats
+from courtside.plans import jobs, snapshots
+from courtside.plans.fs import file_signature
+from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
+from courtside.sources.landing import landing_path, landing_stream_path
+from courtside.storage import shared_dir, state_dir
+from courtside.streaming import games as game_streams
+from courtside.streaming import predictions as prediction_streams
 
 
 # ------------------------------------------------------------------ inputs
@@ -153,3 +163,407 @@ def validate_team_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stats_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Games and wins added between consecutive deliveries of a team's row."""
     return team_stats.snapshot_changes(team_season_rows(spark, folder, lineage=True))
+
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct team names and conference codes, NULL included."""
+    return profiles.distinct_values(team_season_rows(spark, folder))
+
+
+def distinct_team_conference_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of distinct teams and conferences, NULL counting as a value."""
+    return profiles.distinct_counts(team_season_rows(spark, folder))
+
+
+def training_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the difference training set by label value."""
+    return profiles.row_count_by_label(difference_training_set(spark, folder))
+
+
+def feature_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per comparison feature: training rows where it is still missing."""
+    return profiles.feature_null_profile(difference_training_set(spark, folder))
+
+
+def efg_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season: team-season rows lacking offensive or allowed eFG."""
+    return profiles.efg_missing_profile(team_season_rows(spark, folder))
+
+
+def conference_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conference and season: teams, seeded teams and mean ratings."""
+    return profiles.conference_season_summary(latest_team_stats(spark, folder))
+
+
+def approx_distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season: result lines and an estimate of distinct team names."""
+    return profiles.approx_distinct_teams(game_rows(spark, folder))
+
+
+def approx_stat_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and statistic: approximate quartiles."""
+    return profiles.approx_stat_quantiles(latest_team_stats(spark, folder))
+
+
+# ------------------------------------------------------- results analysis
+
+
+def conference_cross_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season: each conference's record against each other conference."""
+    return records.conference_cross_records(distinct_games(spark, folder), latest_team_stats(spark, folder))
+
+
+def seed_upset_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the better seed wins, by seed gap."""
+    return records.seed_upset_rates(distinct_games(spark, folder), latest_team_stats(spark, folder))
+
+
+def stats_results_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics games and wins against those counted from results."""
+    return records.stats_results_reconciliation(
+        latest_team_stats(spark, folder), games.team_season_records(distinct_games(spark, folder))
+    )
+
+
+def unmatched_game_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Result names without a statistics row for their season."""
+    return matching.unmatched_game_teams(game_rows(spark, folder), team_season_rows(spark, folder))
+
+
+def team_name_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics names that unmatched result names may stand for."""
+    stats = team_season_rows(spark, folder)
+    return matching.team_name_repair_candidates(
+        matching.unmatched_game_teams(game_rows(spark, folder), stats), stats
+    )
+
+
+def matchup_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each scoring request can be scored, and which request it repeats."""
+    return matching.matchup_request_validation(matchup_requests(spark, folder), team_season_rows(spark, folder))
+
+
+# ---------------------------------------------------------------- sampling
+
+
+def random_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """500 random rows of the difference training set."""
+    return sampling.random_rows(difference_training_set(spark, folder), 500)
+
+
+def bernoulli_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each difference training row kept with probability 0.1, seed 105."""
+    return sampling.bernoulli_sample(difference_training_set(spark, folder), 0.1, 105)
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference training rows marked train or test, 80/20, seed 105."""
+    return sampling.train_test_split(difference_training_set(spark, folder), 0.2, 105)
+
+
+# ----------------------------------------------------------- preprocessing
+
+
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids from 2 for the sorted distinct team names and conferences."""
+    return vocabulary.build_vocabulary(team_season_rows(spark, folder))
+
+
+def word_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids from 2 for the sorted distinct words of team names."""
+    return vocabulary.word_vocabulary(team_season_rows(spark, folder))
+
+
+def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team name lower-cased, punctuation-stripped, and both."""
+    from courtside.functions import ascii_punctuation_stripped
+
+    names = team_season_rows(spark, folder).select("team").where(F.col("team").isNotNull()).distinct()
+    return names.select(
+        "team",
+        F.lower("team").alias("lower"),
+        ascii_punctuation_stripped(F.col("team")).alias("stripped"),
+        ascii_punctuation_stripped(F.lower("team")).alias("lower_stripped"),
+    )
+
+
+def vectorize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-width id arrays for the names and conferences used in training."""
+    vocab = vocabulary.build_vocabulary(team_season_rows(spark, folder))
+    values = vocabulary.training_text_values(difference_training_set(spark, folder))
+    return vocabulary.vectorize_values(values, vocab)
+
+
+def categorical_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoding width per text column from its vocabulary size."""
+    return vocabulary.width_profile(vocabulary.build_vocabulary(team_season_rows(spark, folder)))
+
+
+def fit_normalizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature means and population variances from a 10% sample, seed 105."""
+    m = normalizer.sampled_moments(difference_training_set(spark, folder), FEATURE_COLUMNS, 0.1, 105)
+    return m.select("feature", "mean", "variance", F.col("rows").alias("sampled_rows"))
+
+
+def normalize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized feature array per training row, from complete-row moments."""
+    train = difference_training_set(spark, folder)
+    state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
+    return train.select(
+        "team_1", "team_2", "team_1_won", normalizer.normalized_array(FEATURE_COLUMNS, state).alias("normalized_stats")
+    )
+
+
+def model_ready_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Id arrays, standardized features and numeric label per training row."""
+    stats = team_season_rows(spark, folder)
+    train = difference_training_set(spark, folder)
+    state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
+    return training.model_ready(train, FEATURE_COLUMNS, vocabulary.build_vocabulary(stats), state)
+
+
+# ------------------------------------------------------- training, scoring
+
+WIDE_FEATURES = [f"t1_{c}" for c in WIDE_NUMERIC_SIDE_COLUMNS] + [
+    f"t2_{c}" for c in WIDE_NUMERIC_SIDE_COLUMNS
+]
+
+
+def _inputs(spark: SparkSession, folder: str) -> list[str]:
+    """Identity of a landing folder's content: path plus file sizes and times."""
+    return [folder] + [
+        file_signature(spark, landing_path(folder, t)) for t in ("stat_csv_lines", "game_lines", "matchup_requests")
+    ]
+
+
+def _model_dir(spark: SparkSession, folder: str, kind: str) -> training.SavedModel:
+    return training.SavedModel(state_dir(spark, kind, *_inputs(spark, folder)))
+
+
+def train_difference_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the win classifier on the difference set; held-out loss and accuracy."""
+    saved = _model_dir(spark, folder, "difference_model")
+    return training.train_and_save(
+        difference_training_set(spark, folder), team_season_rows(spark, folder), FEATURE_COLUMNS, saved
+    )
+
+
+def trained_difference_model(spark: SparkSession, folder: str) -> training.SavedModel:
+    """The saved difference model for ``folder``, trained first when absent."""
+    saved = _model_dir(spark, folder, "difference_model")
+    if not training.is_complete(spark, saved):
+        train_difference_model(spark, folder)
+    return saved
+
+
+def fit_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save both vocabularies and the normalizer; entries per component."""
+    saved = trained_difference_model(spark, folder)
+    vocab = spark.read.parquet(saved.table("vocabulary"))
+    moments = spark.read.parquet(saved.table("moments"))
+    return vocab.groupBy(F.concat(F.col("column_name"), F.lit("_vocabulary")).alias("component")).agg(
+        F.count(F.lit(1)).alias("entries")
+    ).unionByName(moments.agg(F.lit("normalizer").alias("component"), F.count(F.lit(1)).alias("entries")))
+
+
+def train_wide_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the same classifier on the 42-statistic side-by-side set."""
+    saved = _model_dir(spark, folder, "wide_model")
+    return training.train_and_save(
+        wide_training_set(spark, folder), team_season_rows(spark, folder), WIDE_FEATURES, saved
+    )
+
+
+def season_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on seasons 2013-2024 and evaluate on 2025 games."""
+    saved = _model_dir(spark, folder, "season_holdout_model")
+    rows = features.difference_set_with_season(game_rows(spark, folder), latest_team_stats(spark, folder))
+    rows = rows.where(F.col("college_season").between(2013, 2025))
+    split = F.when(F.col("college_season") == 2025, "test").otherwise("train")
+    return training.train_and_save(
+        rows.withColumn("_split", split).drop("college_season"),
+        team_season_rows(spark, folder),
+        FEATURE_COLUMNS,
+        saved,
+        split=F.col("_split"),
+    )
+
+
+def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the trained model, load it back, and compare test-row probabilities."""
+    saved = trained_difference_model(spark, folder)
+    original = training.load_pipeline(saved)
+    copy = training.SavedModel(saved.root + "/round_trip")
+    original.write().overwrite().save(copy.pipeline)
+    reloaded = training.load_pipeline(copy)
+    rows = training.test_rows(spark, saved).withColumn("_row", F.monotonically_increasing_id())
+    a = win_probability(original, rows, FEATURE_COLUMNS).select("_row", F.col("probability").alias("_a"))
+    b = win_probability(reloaded, rows, FEATURE_COLUMNS).select("_row", F.col("probability").alias("_b"))
+    return a.join(b, "_row").agg(
+        F.count(F.lit(1)).alias("rows_scored"),
+        F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_difference"),
+    )
+
+
+def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed win rates on held-out rows, in ten bins."""
+    saved = trained_difference_model(spark, folder)
+    scored = win_probability(training.load_pipeline(saved), training.test_rows(spark, saved), FEATURE_COLUMNS)
+    b = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.when(F.col("team_1_won"), 1.0).otherwise(0.0)).alias("observed_rate"),
+    )
+
+
+def _scored(spark: SparkSession, folder: str, rows: DataFrame, leading: list[str]) -> DataFrame:
+    saved = trained_difference_model(spark, folder)
+    scored = pick_winner(win_probability(training.load_pipeline(saved), rows, FEATURE_COLUMNS))
+    return scored.select(*leading, "probability", "predicted_winner", "confidence")
+
+
+def predict_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Win probability, predicted winner and confidence for every request."""
+    return _scored(spark, folder, matchup_features(spark, folder), ["request_id", "team_1", "team_2"])
+
+
+def tournament_pair_predictions(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Predictions for every ordered seeded pairing within an association."""
+    return _scored(
+        spark, folder, tournament_pair_features(spark, folder, college_season), ["team_1", "team_2", "college_season"]
+    )
+
+
+def single_matchup_features(
+    spark: SparkSession, folder: str, team_1: str, team_2: str, college_season: int
+) -> DataFrame:
+    """Features of one named pairing; fails unless exactly one row matches."""
+    rows = features.single_matchup_candidates(team_season_rows(spark, folder), team_1, team_2, college_season)
+    return features.require_single_row(rows, f"{team_1!r} vs {team_2!r} in {college_season}")
+
+
+def single_matchup_prediction(
+    spark: SparkSession, folder: str, team_1: str, team_2: str, college_season: int
+) -> DataFrame:
+    """Winner and confidence for one named pairing; fails unless exactly one row matches."""
+    rows = single_matchup_features(spark, folder, team_1, team_2, college_season)
+    return _scored(spark, folder, rows, ["team_1", "team_2"])
+
+
+def assemble_feature_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Model input vectors: standardized statistics then one hashed encoding
+    per text input, as the saved pipeline assembles them."""
+    saved = trained_difference_model(spark, folder)
+    model = training.load_pipeline(saved)
+    rows = difference_training_set(spark, folder).where(normalizer.complete(FEATURE_COLUMNS))
+    prepared = rows
+    for stage in model.stages[:-1]:
+        prepared = stage.transform(prepared)
+    from pyspark.ml.functions import vector_to_array
+
+    return prepared.select(
+        "team_1", "team_2", "team_1_won", vector_to_array(F.col("_features")).alias("features")
+    )
+
+
+# ------------------------------------------------------------ writing jobs
+
+
+def _table_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/courtside/tables/{name}"
+
+
+def team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean every statistics file by its own header; overwrite the team-season table."""
+    return jobs.team_stats_job(stat_lines(spark, folder), path=_table_path(spark, "team_stats"))
+
+
+def game_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every result line; overwrite the game table."""
+    return jobs.game_results_job(game_lines(spark, folder), path=_table_path(spark, "games"))
+
+
+def validated_team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine unsound statistics lines; load the rest. Returns the quarantine."""
+    return jobs.validated_team_stats_job(
+        stat_lines(spark, folder),
+        table=jobs.TEAM_STATS_TABLE + "_validated",
+        path=_table_path(spark, "team_stats_validated"),
+        quarantine_path=_table_path(spark, "team_stats_quarantine"),
+    )
+
+
+def quarantined_game_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine incomplete result lines; load complete games. Returns the quarantine."""
+    quarantine, _ = jobs.quarantined_game_results_job(
+        game_lines(spark, folder),
+        table=jobs.GAMES_TABLE + "_complete",
+        path=_table_path(spark, "games_complete"),
+        quarantine_path=_table_path(spark, "games_quarantine"),
+    )
+    return quarantine
+
+
+def publish_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Key violations of the team-season rows; publishes the keyed feature
+    table only when there are none."""
+    report, _ = jobs.publish_feature_table(
+        team_season_rows(spark, folder), path=_table_path(spark, "team_stats_features")
+    )
+    return report
+
+
+def upsert_team_stats_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the statistics files into the keyed newest-row table."""
+    path = state_dir(spark, "team_stats_latest", *_inputs(spark, folder))
+    return snapshots.upsert_latest_stats(team_season_rows(spark, folder, lineage=True), path)
+
+
+def incremental_game_results_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load result files not loaded before; the game table after the run."""
+    loader = GameLoader(spark, state_dir(spark, "incremental_games", *_inputs(spark, folder)))
+    return loader.run(game_lines(spark, folder))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def game_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse arriving result lines into the game table; the table once caught up."""
+    root = state_dir(spark, "game_results_stream", *_inputs(spark, folder))
+    q = game_streams.start_game_results_stream(
+        spark, landing_stream_path(folder, "game_lines"), f"{root}/table", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return game_streams.read_stream_game_table(spark, f"{root}/table")
+
+
+def streaming_team_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Team season records kept current from arriving result lines."""
+    root = state_dir(spark, "team_records_stream", *_inputs(spark, folder))
+    q = game_streams.start_team_records_stream(
+        spark, landing_stream_path(folder, "game_lines"), f"{root}/records", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return game_streams.read_team_records(spark, f"{root}/records")
+
+
+def stream_matchup_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for arriving scoring requests; all of them once caught up."""
+    saved = trained_difference_model(spark, folder)
+    root = state_dir(spark, "prediction_stream", *_inputs(spark, folder))
+    q = prediction_streams.start_prediction_stream(
+        spark,
+        landing_stream_path(folder, "matchup_requests"),
+        team_season_rows(spark, folder),
+        training.load_pipeline(saved),
+        f"{root}/predictions",
+        f"{root}/checkpoint",
+    )
+    q.awaitTermination()
+    return prediction_streams.read_predictions(spark, f"{root}/predictions")

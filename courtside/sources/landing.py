@@ -25,6 +25,12 @@ def landing_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def landing_stream_path(folder: str, name: str) -> str:
+    """A glob naming the table's file(s), the form a file stream source needs;
+    new files named ``<name>*.parquet`` in the folder arrive as new data."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def read_landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder`` with its declared schema."""
     return spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(folder, name))

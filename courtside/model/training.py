@@ -80,7 +80,7 @@ def train_and_save(
     split = split if split is not None else random_split_column(0.2, config.seed)
     text_cols = [c for c, _ in classifier.TEXT_INPUTS]
     keep = [*text_cols, *features, "team_1_won"]
-    prepared = prepare(rows.select(*keep), features).withColumn("split", split)
+    prepared = prepare(rows.withColumn("split", split).select(*keep, "split"), features)
     prepared = cut_lineage(prepared)
     counts = {
         r["k"]: r["n"]

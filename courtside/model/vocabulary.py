@@ -122,10 +122,16 @@ def encoding_width(vocabulary_size: int) -> int:
     return int(2 ** round(2 + round(math.log2(vocabulary_size), 12) / 2))
 
 
-def width_profile(vocabulary: DataFrame) -> DataFrame:
+def width_profile(vocabulary: DataFrame, columns: tuple[str, ...] = ("team", "conference")) -> DataFrame:
     """Per column: vocabulary size n (values + 2 reserved ids) and the width
-    2 ** round(log2(4 * sqrt(n))) with halves rounded to even."""
-    sized = vocabulary.groupBy("column_name").agg((F.count(F.lit(1)) + 2).cast("int").alias("vocabulary_size"))
+    2 ** round(log2(4 * sqrt(n))) with halves rounded to even. A column with
+    no values still gets a row, with n = 2."""
+    spark = vocabulary.sparkSession
+    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+    sized = names.join(counts, "column_name", "left").select(
+        "column_name", (F.coalesce(F.col("_n"), F.lit(0)) + 2).cast("int").alias("vocabulary_size")
+    )
     # log2(4 sqrt(n)) = 2 + log2(n) / 2; rounding log2(n) to 12 places keeps
     # exact powers of two exact, so halves are recognised and go to even.
     exponent = F.bround(F.lit(2.0) + F.round(F.log2(F.col("vocabulary_size")), 12) / 2, 0)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 from courtside.columns import (
     DIFFERENCE_KEY_COLUMNS,
     EFG_FEATURES,
@@ -40,27 +41,34 @@ def join_both_sides(
     team_2: str = "team_2",
     season_1: str = "college_season",
     season_2: str | None = None,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Inner-join each fact row to the team-season rows of both of its teams.
 
     Names match exactly; facts without statistics for either team vanish and
     repeated dimension keys multiply rows. The dimension columns come back
-    prefixed ``t1_`` and ``t2_``.
+    prefixed ``t1_`` and ``t2_``. Both lookups use one dimension plan, so a
+    broadcast of it is built once and reused.
     """
     season_2 = season_2 or season_1
     needed = sorted(set(stat_columns) | {"team", "college_season"})
-    s1 = prefixed(stats, "t1_", needed)
-    s2 = prefixed(stats, "t2_", needed)
-    joined = facts.join(
+    dim = bounded_broadcast(stats.select(*needed), max_broadcast_bytes)
+    s1, s2 = dim.alias("_s1"), dim.alias("_s2")
+    f = facts.alias("_f")
+    joined = f.join(
         s1,
-        (facts[team_1] == s1["t1_team"]) & (facts[season_1] == s1["t1_college_season"]),
+        (F.col(f"_f.{team_1}") == F.col("_s1.team")) & (F.col(f"_f.{season_1}") == F.col("_s1.college_season")),
         "inner",
-    )
-    return joined.join(
+    ).join(
         s2,
-        (joined[team_2] == s2["t2_team"]) & (joined[season_2] == s2["t2_college_season"]),
+        (F.col(f"_f.{team_2}") == F.col("_s2.team")) & (F.col(f"_f.{season_2}") == F.col("_s2.college_season")),
         "inner",
     )
+    return joined.select(
+        *[F.col(f"_f.{c}") for c in facts.columns],
+        *[F.col(f"_s1.{c}").alias("t1_" + c) for c in needed],
+        *[F.col(f"_s2.{c}").alias("t2_" + c) for c in needed],
+    )
 
 
 def zero_if_missing(c: Column) -> Column:

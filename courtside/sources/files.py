@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 def read_stat_csv_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Read every CSV file under ``path`` as (source_file, file_modified_at, line_no, line)."""
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(path)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("file_modified_at"),

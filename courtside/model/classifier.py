@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -37,6 +37,8 @@ class TrainingConfig:
     epochs: int = 10
     seed: int = 105
     block_size: int = 128
+    # Platt scaling of the network's output, fitted on the training rows.
+    calibrate: bool = True
 
 
 def standardize_stage(features: list[str], state: dict[str, tuple[float, float]]) -> SQLTransformer:
@@ -76,7 +78,31 @@ def build_pipeline(
         predictionCol="_prediction",
         rawPredictionCol="_raw",
     )
-    return Pipeline(stages=[standardize_stage(features, state), *hashers, assembler, mlp])
+    stages = [standardize_stage(features, state), *hashers, assembler, mlp]
+    if config.calibrate:
+        # A two-input logistic regression on the network's output activations
+        # rescales its logit; a few passes over the training rows.
+        stages.append(
+            LogisticRegression(
+                featuresCol="_raw",
+                labelCol="label",
+                probabilityCol=PROBABILITY_COLUMN,
+                rawPredictionCol="_cal_raw",
+                predictionCol="_cal_prediction",
+                maxIter=25,
+                regParam=0.0,
+            )
+        )
+    return Pipeline(stages=stages)
+
+
+PROBABILITY_COLUMN = "_win_probability"
+
+
+def probability_column(model: PipelineModel) -> str:
+    """The column holding the final class probabilities of a fitted pipeline."""
+    last = model.stages[-1]
+    return last.getOrDefault("probabilityCol")
 
 
 def win_probability(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -84,7 +110,7 @@ def win_probability(model: PipelineModel, rows: DataFrame, features: list[str])
     when a feature is NULL or NaN. Only the input columns are kept."""
     keep = rows.columns
     scored = model.transform(rows)
-    p = vector_to_array(F.col("_probability"))[1]
+    p = vector_to_array(F.col(probability_column(model)))[1]
     return scored.select(*keep, F.when(complete(features), p).alias("probability"))
 
 

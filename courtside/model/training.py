@@ -143,9 +143,13 @@ def model_ready(
     rows: DataFrame, features: list[str], vocab: DataFrame, state: dict[str, tuple[float, float]]
 ) -> DataFrame:
     """Model input per row: id arrays for both teams and conferences, the
-    standardized feature array and a numeric label."""
-    values = vocabulary.training_text_values(rows)
-    ids = vocabulary.vectorize_values(values, vocab)
+    standardized feature array and a numeric label.
+
+    Names in a training row come from the dimension, so the id arrays are
+    computed once per vocabulary value (a table the size of the dimension's
+    distinct names) and joined in, instead of another pass over the rows.
+    """
+    ids = vocabulary.vectorize_values(vocab.select("column_name", "value"), vocab)
 
     def lookup(df: DataFrame, source: str, kind: str, out: str, width: int) -> DataFrame:
         side = ids.where(F.col("column_name") == kind).select(

@@ -462,8 +462,10 @@ def assemble_feature_vector(spark: SparkSession, folder: str) -> DataFrame:
     model = training.load_pipeline(saved)
     rows = difference_training_set(spark, folder).where(normalizer.complete(FEATURE_COLUMNS))
     prepared = rows
-    for stage in model.stages[:-1]:
+    for stage in model.stages:
         prepared = stage.transform(prepared)
+        if "_features" in prepared.columns:
+            break
     from pyspark.ml.functions import vector_to_array
 
     return prepared.select(

@@ -89,7 +89,7 @@ def build_pipeline(
                 probabilityCol=PROBABILITY_COLUMN,
                 rawPredictionCol="_cal_raw",
                 predictionCol="_cal_prediction",
-                maxIter=25,
+                maxIter=10,
                 regParam=0.0,
             )
         )

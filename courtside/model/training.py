@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.model import classifier, normalizer, vocabulary
+from courtside.operators.joins import bounded_broadcast
 from courtside.operators.sampling import random_split_column
 from courtside.storage import cut_lineage
 
@@ -149,7 +150,7 @@ def model_ready(
     computed once per vocabulary value (a table the size of the dimension's
     distinct names) and joined in, instead of another pass over the rows.
     """
-    ids = vocabulary.vectorize_values(vocab.select("column_name", "value"), vocab)
+    ids = bounded_broadcast(vocabulary.vectorize_values(vocab.select("column_name", "value"), vocab))
 
     def lookup(df: DataFrame, source: str, kind: str, out: str, width: int) -> DataFrame:
         side = ids.where(F.col("column_name") == kind).select(

@@ -280,4 +280,69 @@ __all__ = [
     "split_game_lines",
     "team_season_records",
     "team_sides",
+    "site_and_stage_records",
 ]
+
+
+# ------------------------------------------------------- site and stage flags
+
+# Flags between the second score and the venue: overtimes such as "1OT", "N"
+# for a neutral site, "P" for a postseason game.
+FLAG_PATTERN = r"^ ((?:[0-9]+OT|N|P)(?: (?:[0-9]+OT|N|P))*)(?:$| )"
+
+
+def game_flags(value: Column) -> dict[str, Column]:
+    """neutral_site, postseason and overtime flags from the text after position 64."""
+    flags = F.split(F.regexp_extract(F.substring(value, 65, 1 << 20), FLAG_PATTERN, 1), " ")
+    return {
+        "neutral_site": F.array_contains(flags, "N"),
+        "postseason": F.array_contains(flags, "P"),
+        "overtime": F.exists(flags, lambda f: f.rlike("^[0-9]+OT$")),
+    }
+
+
+def site_and_stage_records(lines: DataFrame) -> DataFrame:
+    """Per team and season: record overall, at neutral sites, in postseason
+    games and in overtime games, from distinct games.
+
+    A game's flag holds when any of its reports carries it; flags are merged
+    in the same map-side-combined aggregate that merges the reports.
+    """
+    g = game_fields(F.col("value"))
+    f = game_flags(F.col("value"))
+    parsed = lines.select(
+        *[c.alias(n) for n, c in g.items()], *[c.alias(n) for n, c in f.items()]
+    )
+    distinct = (
+        canonical_sides(parsed)
+        .groupBy(*GAME_KEY)
+        .agg(*[F.max(F.col(n).cast("int")).alias(n) for n in f])
+        .withColumn("college_season", season_from_date(F.col("game_date")))
+    )
+    both = distinct.select(
+        "college_season",
+        "neutral_site",
+        "postseason",
+        "overtime",
+        F.inline(
+            F.array(
+                F.struct(F.col("team_a").alias("team"), F.col("score_a").alias("scored"), F.col("score_b").alias("allowed")),
+                F.struct(F.col("team_b").alias("team"), F.col("score_b").alias("scored"), F.col("score_a").alias("allowed")),
+            )
+        ),
+    )
+    won = F.col("scored") > F.col("allowed")
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    return both.groupBy("team", "college_season").agg(
+        F.count(F.lit(1)).alias("games"),
+        count_if(won).alias("wins"),
+        count_if(F.col("neutral_site") == 1).alias("neutral_games"),
+        count_if((F.col("neutral_site") == 1) & won).alias("neutral_wins"),
+        count_if(F.col("postseason") == 1).alias("postseason_games"),
+        count_if((F.col("postseason") == 1) & won).alias("postseason_wins"),
+        count_if(F.col("overtime") == 1).alias("overtime_games"),
+        count_if((F.col("overtime") == 1) & won).alias("overtime_wins"),
+    )

@@ -127,6 +127,11 @@ def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
     return games.team_season_records(distinct_games(spark, folder))
 
 
+def site_and_stage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and season: record overall, at neutral sites, in postseason and in overtime."""
+    return games.site_and_stage_records(game_lines(spark, folder))
+
+
 def head_to_head_history(spark: SparkSession, folder: str) -> DataFrame:
     """All-time series for every pair of teams that met."""
     return games.head_to_head_history(distinct_games(spark, folder))

@@ -205,3 +205,56 @@ def test_even_odds_name_team_two(spark):
     df = spark.createDataFrame([("A", "B", 0.5), ("A", "B", 0.7), ("A", "B", None)], "team_1 string, team_2 string, probability double")
     got = [(r.predicted_winner, r.confidence) for r in pick_winner(df).collect()]
     assert got[0] == ("B", 0.5) and got[1][0] == "A" and math.isclose(got[1][1], 0.7) and got[2] == (None, None)
+
+
+def test_site_and_stage_records_against_brute_force(spark):
+    values = [
+        game_line("03/20/2024", "Oak", 70, "Elm", 60, " N   Some Arena, XX"),
+        game_line("03/20/2024", "Elm", 60, "Oak", 70),  # the same game from the other side
+        game_line("03/22/2024", "Oak", 80, "Ash", 82, " 1OT P   Big Dome, YY"),
+        game_line("03/22/2024", "Oak", 80, "Ash", 82, " 1OT P   Big Dome, YY"),  # re-sent
+        game_line("01/05/2024", "Oak", 55, "Elm", 50, " 2OT"),
+        game_line("01/06/2024", "Oak", 55, "Elm", 50, " Nowhere Gym"),  # venue only, no flags
+        "",
+    ]
+    got = {(r.team, r.college_season): r for r in games.site_and_stage_records(lines_df(spark, values)).collect()}
+    # Brute force: distinct games with flags merged over reports, counted per side.
+    distinct = {}
+    for v in values:
+        if not v.strip():
+            continue
+        t1, s1, t2, s2 = v[11:34].strip(), int(v[34:37]), v[38:61].strip(), int(v[61:64])
+        a, b = sorted([(t1, s1), (t2, s2)])
+        tail = v[64:].split()
+        flags = set()
+        for tok in tail:
+            if tok in ("N", "P") or tok.endswith("OT"):
+                flags.add("OT" if tok.endswith("OT") else tok)
+            else:
+                break
+        distinct.setdefault((v[:10], a, b), set()).update(flags)
+    expect = {}
+    for (_, a, b), flags in distinct.items():
+        for (me, mine), (_, theirs) in ((a, b), (b, a)):
+            e = expect.setdefault(me, zero_record())
+            won = mine > theirs
+            e["games"] += 1
+            e["wins"] += won
+            e["neutral_games"] += "N" in flags
+            e["neutral_wins"] += "N" in flags and won
+            e["postseason_games"] += "P" in flags
+            e["postseason_wins"] += "P" in flags and won
+            e["overtime_games"] += "OT" in flags
+            e["overtime_wins"] += "OT" in flags and won
+    assert set(got) == {(t, 2024) for t in expect}
+    for team, e in expect.items():
+        r = got[(team, 2024)]
+        assert {k: r[k] for k in e} == dict(e)
+
+
+def zero_record():
+    from collections import Counter
+
+    return Counter({k: 0 for k in (
+        "games", "wins", "neutral_games", "neutral_wins", "postseason_games",
+        "postseason_wins", "overtime_games", "overtime_wins")})

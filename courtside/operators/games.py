@@ -346,3 +346,40 @@ def site_and_stage_records(lines: DataFrame) -> DataFrame:
         count_if(F.col("overtime") == 1).alias("overtime_games"),
         count_if((F.col("overtime") == 1) & won).alias("overtime_wins"),
     )
+
+
+def team_form_trend(distinct_games: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per team, season and game day: that day's games and wins, and games,
+    wins and win rate over the ``window_days`` days ending that day.
+
+    Sides are first combined per (team, day), so a window partition holds at
+    most one row per calendar day of a season, however many games a key has.
+    """
+    from pyspark.sql import Window
+
+    daily = (
+        team_sides(distinct_games)
+        .groupBy("team", "college_season", "game_date")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count(F.when(F.col("scored") > F.col("allowed"), 1)).alias("wins"),
+        )
+        .withColumn("_day", F.unix_date("game_date"))
+    )
+    w = (
+        Window.partitionBy("team", "college_season")
+        .orderBy("_day")
+        .rangeBetween(-(window_days - 1), 0)
+    )
+    recent_games = F.sum("games").over(w)
+    recent_wins = F.sum("wins").over(w)
+    return daily.select(
+        "team",
+        "college_season",
+        "game_date",
+        "games",
+        "wins",
+        recent_games.alias("recent_games"),
+        recent_wins.alias("recent_wins"),
+        (recent_wins / recent_games).alias("recent_win_rate"),
+    )

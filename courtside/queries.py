@@ -132,6 +132,11 @@ def site_and_stage_records(spark: SparkSession, folder: str) -> DataFrame:
     return games.site_and_stage_records(game_lines(spark, folder))
 
 
+def team_form_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and game day: record over the trailing 30 days."""
+    return games.team_form_trend(distinct_games(spark, folder), 30)
+
+
 def head_to_head_history(spark: SparkSession, folder: str) -> DataFrame:
     """All-time series for every pair of teams that met."""
     return games.head_to_head_history(distinct_games(spark, folder))

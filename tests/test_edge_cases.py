@@ -258,3 +258,31 @@ def zero_record():
     return Counter({k: 0 for k in (
         "games", "wins", "neutral_games", "neutral_wins", "postseason_games",
         "postseason_wins", "overtime_games", "overtime_wins")})
+
+
+def test_team_form_trend_against_brute_force(spark):
+    import collections
+
+    values = [
+        game_line("01/01/2024", "Oak", 70, "Elm", 60),
+        game_line("01/01/2024", "Elm", 60, "Oak", 70),  # mirrored report of the same game
+        game_line("01/01/2024", "Oak", 50, "Ash", 65),  # second game the same day
+        game_line("01/20/2024", "Oak", 71, "Ash", 70),
+        game_line("02/05/2024", "Oak", 60, "Elm", 61),
+        game_line("02/06/2024", "Elm", 60, "Ash", 60),
+    ]
+    dg = games.dedup_games(games.parse_game_lines(lines_df(spark, values)))
+    got = {(r.team, r.game_date): r for r in games.team_form_trend(dg, 30).collect()}
+    sides = collections.defaultdict(list)
+    for r in dg.collect():
+        sides[r.team_a].append((r.game_date, r.score_a > r.score_b))
+        sides[r.team_b].append((r.game_date, r.score_b > r.score_a))
+    count = 0
+    for team, games_ in sides.items():
+        for day in {d for d, _ in games_}:
+            recent = [w for d, w in games_ if 0 <= (day - d).days < 30]
+            r = got[(team, day)]
+            assert (r.recent_games, r.recent_wins) == (len(recent), sum(recent))
+            assert r.games == sum(1 for d, _ in games_ if d == day)
+            count += 1
+    assert count == len(got)

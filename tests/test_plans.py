@@ -31,6 +31,7 @@ NATIVE_JOBS = [
     "approx_stat_quantiles",
     "keyed_train_test_split",
     "site_and_stage_records",
+    "team_form_trend",
 ]
 
 

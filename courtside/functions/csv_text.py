@@ -25,4 +25,5 @@ def unquote_csv_field(field: Column) -> Column:
 def split_csv_line(line: Column) -> Column:
     """Array of the unquoted fields of one CSV line; nothing is trimmed."""
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, unquote_csv_field)
+    # Most lines hold no quote at all; only those need per-field unquoting.
+    return F.when(line.contains('"'), F.transform(raw, unquote_csv_field)).otherwise(raw)

@@ -435,6 +435,29 @@ SELECT team_1, team_2, team_1_won,
   THEN [{", ".join(f"({f} - m{i}) / greatest(sqrt(v{i}), 1e-7)" for i, f in enumerate(FEATURE_COLUMNS))}] END AS normalized_stats
 FROM d CROSS JOIN m"""
 
+VECTORIZE_TEXT = "WITH d AS (" + DIFFERENCE_TRAINING_SET + "),\n" + TEAM_STATS_CTE + """,
+vocab AS (
+  SELECT column_name, value, CAST(1 + row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS id
+  FROM (SELECT DISTINCT 'team' AS column_name, team AS value FROM team_stats WHERE team IS NOT NULL
+        UNION SELECT DISTINCT 'conference', conference FROM team_stats WHERE conference IS NOT NULL)),
+vals AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'team' AS column_name, team_1 AS value FROM d UNION ALL SELECT 'team', team_2 FROM d
+    UNION ALL SELECT 'conference', t1_conference FROM d UNION ALL SELECT 'conference', t2_conference FROM d)
+  WHERE value IS NOT NULL),
+split AS (
+  SELECT column_name, value, CASE WHEN column_name = 'team' THEN 4 ELSE 1 END AS width,
+         list_filter(regexp_split_to_array(value, '[ \t\n\r\f\v]+'), lambda w: w <> '') AS words
+  FROM vals),
+w AS (
+  SELECT column_name, value, width, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM split),
+looked AS (
+  SELECT w.column_name, w.value, w.width, list(coalesce(v.id, 1) ORDER BY w.pos) AS ids
+  FROM w LEFT JOIN vocab v ON v.column_name = w.column_name AND v.value = w.word
+  WHERE w.pos <= w.width GROUP BY ALL)
+SELECT s.column_name, s.value, list_resize(coalesce(l.ids, []::INTEGER[]), s.width, 0) AS ids
+FROM split s LEFT JOIN looked l ON l.column_name = s.column_name AND l.value = s.value"""
+
 # Jobs whose rows these statements state exactly, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "team_stats_job": TEAM_STATS_ROWS,
@@ -477,6 +500,7 @@ REFERENCE_SQL: dict[str, str] = {
     "tournament_pair_features": TOURNAMENT_PAIR_FEATURES,
     "publish_feature_table": PUBLISH_FEATURE_TABLE,
     "normalize_features": NORMALIZE_FEATURES,
+    "vectorize_text": VECTORIZE_TEXT,
 }
 
 

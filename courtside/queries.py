@@ -410,12 +410,12 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     copy = training.SavedModel(saved.root + "/round_trip")
     original.write().overwrite().save(copy.pipeline)
     reloaded = training.load_pipeline(copy)
-    rows = training.test_rows(spark, saved).withColumn("_row", F.monotonically_increasing_id())
-    a = win_probability(original, rows, FEATURE_COLUMNS).select("_row", F.col("probability").alias("_a"))
-    b = win_probability(reloaded, rows, FEATURE_COLUMNS).select("_row", F.col("probability").alias("_b"))
-    return a.join(b, "_row").agg(
+    # Both models score the same rows in one pass: no join, no row ids.
+    first = win_probability(original, training.test_rows(spark, saved), FEATURE_COLUMNS)
+    both = win_probability(reloaded, first.withColumnRenamed("probability", "_a"), FEATURE_COLUMNS)
+    return both.agg(
         F.count(F.lit(1)).alias("rows_scored"),
-        F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_difference"),
+        F.coalesce(F.max(F.abs(F.col("_a") - F.col("probability"))), F.lit(0.0)).alias("max_abs_difference"),
     )
 
 

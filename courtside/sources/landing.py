@@ -31,6 +31,21 @@ def landing_stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large or unsplittable file can arrive as a handful of splits, and every
+    projection and broadcast join fused into the scan would then run in that
+    many tasks. Below the default parallelism the rows are redistributed
+    round-robin; a scan that already splits widely is left as it is, so large
+    inputs pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder`` with its declared schema."""
-    return spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(folder, name))
+    return spread_over_cores(spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(folder, name)))

@@ -8,7 +8,7 @@ delivery file) is pre-aggregated per task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.columns import GAME_COLUMNS
@@ -355,8 +355,6 @@ def team_form_trend(distinct_games: DataFrame, window_days: int = 30) -> DataFra
     Sides are first combined per (team, day), so a window partition holds at
     most one row per calendar day of a season, however many games a key has.
     """
-    from pyspark.sql import Window
-
     daily = (
         team_sides(distinct_games)
         .groupBy("team", "college_season", "game_date")

@@ -10,7 +10,7 @@ it when it is small and otherwise splits skewed files in a sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.columns import (
@@ -218,8 +218,6 @@ def snapshot_changes(rows_with_lineage: DataFrame) -> DataFrame:
     Rows are first reduced to one per (team, season, file), keeping the later
     line; the window then runs over a key's files only, a handful of rows.
     """
-    from pyspark.sql import Window
-
     keyed = rows_with_lineage.where(F.col("team").isNotNull() & F.col("college_season").isNotNull())
     per_file = keyed.groupBy("team", "college_season", "source_filename").agg(
         F.max("file_modified_at").alias("file_modified_at"),

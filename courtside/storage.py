@@ -61,7 +61,13 @@ def overwrite_table(
     """
     spark = df.sparkSession
     if "." in table:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+        schema = table.rsplit(".", 1)[0]
+        if path:
+            # Keep the schema beside its tables in shared storage.
+            location = path.rstrip("/").rsplit("/", 1)[0]
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+        else:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -286,3 +286,22 @@ def test_team_form_trend_against_brute_force(spark):
             assert r.games == sum(1 for d, _ in games_ if d == day)
             count += 1
     assert count == len(got)
+
+
+@pytest.mark.parametrize("name", ["team_stats_rows", "game_results", "difference_training_set"])
+def test_same_rows_with_ansi_on_and_off(spark, name):
+    from collections import Counter
+
+    from courtside import queries
+    from tests.conftest import data_dir
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            df = getattr(queries, name)(spark, data_dir("odd"))
+            results.append(Counter(tuple(r) for r in df.collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

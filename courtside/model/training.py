@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from courtside.model import classifier, normalizer, vocabulary
 from courtside.operators.joins import bounded_broadcast
 from courtside.operators.sampling import random_split_column
-from courtside.storage import cut_lineage
+from courtside.plans import fs
+from courtside.storage import cut_lineage, fresh_name
 
 
 @dataclass
@@ -35,14 +36,23 @@ class SavedModel:
         return f"{self.root}/{name}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def is_complete(spark: SparkSession, saved: SavedModel) -> bool:
+    return fs.exists(spark, saved.table("metrics") + "/_SUCCESS")
 
 
-def is_complete(spark: SparkSession, saved: SavedModel) -> bool:
-    return path_exists(spark, saved.table("metrics") + "/_SUCCESS")
+def new_run(base: str) -> SavedModel:
+    """A fresh folder for one training run under ``base``."""
+    return SavedModel(f"{base}/{fresh_name('run-')}")
+
+
+def latest_complete_run(spark: SparkSession, base: str) -> SavedModel | None:
+    """The newest run under ``base`` that finished saving its metrics."""
+    for name in sorted(fs.child_names(spark, base), reverse=True):
+        if name.startswith("run-"):
+            saved = SavedModel(f"{base}/{name}")
+            if is_complete(spark, saved):
+                return saved
+    return None
 
 
 def fit_preprocessing(
@@ -111,11 +121,11 @@ def train_and_save(
     model = pipeline.fit(train)
     train.unpersist()
 
-    model.write().overwrite().save(saved.pipeline)
-    vocab.write.mode("overwrite").parquet(saved.table("vocabulary"))
-    moments.write.mode("overwrite").parquet(saved.table("moments"))
-    widths.write.mode("overwrite").parquet(saved.table("widths"))
-    test.write.mode("overwrite").parquet(saved.table("test_rows"))
+    model.write().save(saved.pipeline)
+    vocab.write.parquet(saved.table("vocabulary"))
+    moments.write.parquet(saved.table("moments"))
+    widths.write.parquet(saved.table("widths"))
+    test.write.parquet(saved.table("test_rows"))
 
     reloaded = PipelineModel.load(saved.pipeline)
     test_saved = spark.read.parquet(saved.table("test_rows"))
@@ -128,7 +138,7 @@ def train_and_save(
         "test_loss",
         "test_accuracy",
     )
-    metrics.write.mode("overwrite").parquet(saved.table("metrics"))
+    metrics.write.parquet(saved.table("metrics"))
     return spark.read.parquet(saved.table("metrics"))
 
 

@@ -1,12 +1,12 @@
 """File-by-file loading of result lines into the game table.
 
-A ledger records, per load, the files it takes ("planned") and then that the
-load finished ("committed"). Game rows are written into a partition named by
-the load id with dynamic partition overwrite, so redoing a load replaces its
-partial output instead of adding to it. A run first redoes any planned load
-that never committed (with exactly the files it planned), then plans the
-files no load has taken yet, oldest first. Readers see committed loads only.
-Reruns with no new files change nothing.
+A ledger records, per load, the files it takes ("planned") and then which
+write attempt finished ("committed"). Every attempt writes a new folder under
+its load, so an interrupted attempt's partial output is never read and never
+has to be deleted. A run first redoes any planned load that never committed
+(with exactly the files it planned), then plans the files no load has taken
+yet, oldest first. Readers see committed attempts only. Reruns with no new
+files change nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from courtside.columns import GAME_COLUMNS
 from courtside.operators.games import parse_game_lines
 from courtside.plans import fs
+from courtside.storage import fresh_name
 
-LEDGER_SCHEMA = "load_id int, source_file string, first_received_at timestamp, state string"
+LEDGER_SCHEMA = "load_id int, source_file string, first_received_at timestamp, state string, attempt string"
 
 
 @dataclass
@@ -44,16 +45,18 @@ class GameLoader:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def _append_ledger(self, rows: DataFrame) -> None:
-        rows.select("load_id", "source_file", "first_received_at", "state").write.mode("append").parquet(
+        rows.select("load_id", "source_file", "first_received_at", "state", "attempt").write.mode("append").parquet(
             self.ledger_path
         )
 
     def committed_loads(self) -> DataFrame:
-        return self.ledger().where(F.col("state") == "committed").select("load_id").distinct()
+        """(load_id, attempt) of every committed load."""
+        return self.ledger().where(F.col("state") == "committed").select("load_id", "attempt").distinct()
 
     def uncommitted_loads(self) -> list[int]:
         planned = self.ledger().where(F.col("state") == "planned").select("load_id").distinct()
-        return sorted(r["load_id"] for r in planned.join(self.committed_loads(), "load_id", "left_anti").collect())
+        done = self.committed_loads().select("load_id")
+        return sorted(r["load_id"] for r in planned.join(done, "load_id", "left_anti").collect())
 
     # ------------------------------------------------------------- steps
 
@@ -69,26 +72,30 @@ class GameLoader:
             return None
         last = self.ledger().agg(F.max("load_id")).first()[0]
         load_id = (last or 0) + 1
-        self._append_ledger(pending.select(F.lit(load_id).alias("load_id"), "*", F.lit("planned").alias("state")))
+        self._append_ledger(
+            pending.select(
+                F.lit(load_id).alias("load_id"),
+                "*",
+                F.lit("planned").alias("state"),
+                F.lit(None).cast("string").alias("attempt"),
+            )
+        )
         return load_id
 
-    def write(self, lines: DataFrame, load_id: int) -> None:
-        """Write (or rewrite) the game rows of one planned load."""
+    def write(self, lines: DataFrame, load_id: int) -> str:
+        """Write the game rows of one planned load into a new attempt folder;
+        returns the attempt name."""
         files = self.ledger().where((F.col("load_id") == load_id) & (F.col("state") == "planned")).select(
             "source_file"
         )
         rows = parse_game_lines(lines.join(files, "source_file", "left_semi"), keep=["source_file"])
-        (
-            rows.withColumn("load_id", F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.data_path)
-        )
+        attempt = fresh_name()
+        rows.write.parquet(f"{self.data_path}/load_id={load_id}/attempt={attempt}")
+        return attempt
 
-    def commit(self, load_id: int) -> None:
+    def commit(self, load_id: int, attempt: str) -> None:
         self._append_ledger(
-            self.spark.createDataFrame([(load_id, None, None, "committed")], LEDGER_SCHEMA)
+            self.spark.createDataFrame([(load_id, None, None, "committed", attempt)], LEDGER_SCHEMA)
         )
 
     # --------------------------------------------------------------- run
@@ -96,12 +103,10 @@ class GameLoader:
     def run(self, lines: DataFrame, max_files: int | None = None) -> DataFrame:
         """Finish interrupted loads, load new files, and return the table."""
         for load_id in self.uncommitted_loads():
-            self.write(lines, load_id)
-            self.commit(load_id)
+            self.commit(load_id, self.write(lines, load_id))
         load_id = self.plan(lines, max_files)
         if load_id is not None:
-            self.write(lines, load_id)
-            self.commit(load_id)
+            self.commit(load_id, self.write(lines, load_id))
         return self.table()
 
     def table(self) -> DataFrame:
@@ -111,5 +116,7 @@ class GameLoader:
                 self.spark.createDataFrame([], "source_file string, value string"), keep=["source_file"]
             )
             return empty
-        data = self.spark.read.parquet(self.data_path)
-        return data.join(self.committed_loads(), "load_id", "left_semi").select("source_file", *GAME_COLUMNS)
+        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
+        data = data.withColumn("attempt", F.col("attempt").cast("string"))
+        committed = self.committed_loads()
+        return data.join(committed, ["load_id", "attempt"], "left_semi").select("source_file", *GAME_COLUMNS)

@@ -1,8 +1,8 @@
 """Keyed upsert of the newest statistics row per (team, season).
 
 Each merge writes a new numbered version of the table next to the previous
-one and never rewrites a version in place, so a reader or a failed merge
-always sees a complete table. Merging is an aggregate of ``max`` over
+one and never rewrites or deletes a version, so a reader or a failed merge
+always sees a complete table; readers take the newest complete version. Merging is an aggregate of ``max`` over
 (file time, file name, line), which is associative: merging files in any
 order, in one run or many, gives the same table.
 """
@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from courtside.operators.team_stats import LATEST_SNAPSHOT_COLUMNS
 from courtside.plans import fs
+from courtside.storage import fresh_name
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """(number, folder, complete) of every version folder ``v<number>-<tag>``."""
     out = []
     for name in fs.child_names(spark, path):
-        if name.startswith("v=") and fs.exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
+        if name.startswith("v") and "-" in name and name[1:].split("-", 1)[0].isdigit():
+            out.append((int(name[1:].split("-", 1)[0]), name, fs.exists(spark, f"{path}/{name}/_SUCCESS")))
     return sorted(out)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = _versions(spark, path)
-    if not versions:
+    complete = [name for _, name, ok in _versions(spark, path) if ok]
+    if not complete:
         return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+    return spark.read.parquet(f"{path}/{complete[-1]}")
 
 
 def upsert_latest_stats(rows_with_lineage: DataFrame, path: str) -> DataFrame:
@@ -55,6 +57,7 @@ def upsert_latest_stats(rows_with_lineage: DataFrame, path: str) -> DataFrame:
         "team", "college_season", *[F.col(f"_b.{c}").alias(c) for c in payload], F.col("_b._l").alias("_line_no")
     )
     versions = _versions(spark, path)
-    target = f"{path}/v={(versions[-1] + 1) if versions else 1}"
-    merged.write.mode("overwrite").parquet(target)
+    number = (versions[-1][0] + 1) if versions else 1
+    target = f"{path}/{fresh_name(f'v{number:09d}-')}"
+    merged.write.parquet(target)
     return spark.read.parquet(target).select(*LATEST_SNAPSHOT_COLUMNS)

@@ -350,13 +350,13 @@ def _inputs(spark: SparkSession, folder: str) -> list[str]:
     ]
 
 
-def _model_dir(spark: SparkSession, folder: str, kind: str) -> training.SavedModel:
-    return training.SavedModel(state_dir(spark, kind, *_inputs(spark, folder)))
+def _model_base(spark: SparkSession, folder: str, kind: str) -> str:
+    return state_dir(spark, kind, *_inputs(spark, folder))
 
 
 def train_difference_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the win classifier on the difference set; held-out loss and accuracy."""
-    saved = _model_dir(spark, folder, "difference_model")
+    saved = training.new_run(_model_base(spark, folder, "difference_model"))
     return training.train_and_save(
         difference_training_set(spark, folder), team_season_rows(spark, folder), FEATURE_COLUMNS, saved
     )
@@ -364,9 +364,11 @@ def train_difference_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def trained_difference_model(spark: SparkSession, folder: str) -> training.SavedModel:
     """The saved difference model for ``folder``, trained first when absent."""
-    saved = _model_dir(spark, folder, "difference_model")
-    if not training.is_complete(spark, saved):
+    base = _model_base(spark, folder, "difference_model")
+    saved = training.latest_complete_run(spark, base)
+    if saved is None:
         train_difference_model(spark, folder)
+        saved = training.latest_complete_run(spark, base)
     return saved
 
 
@@ -382,7 +384,7 @@ def fit_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_wide_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the same classifier on the 42-statistic side-by-side set."""
-    saved = _model_dir(spark, folder, "wide_model")
+    saved = training.new_run(_model_base(spark, folder, "wide_model"))
     return training.train_and_save(
         wide_training_set(spark, folder), team_season_rows(spark, folder), WIDE_FEATURES, saved
     )
@@ -390,7 +392,7 @@ def train_wide_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Train on seasons 2013-2024 and evaluate on 2025 games."""
-    saved = _model_dir(spark, folder, "season_holdout_model")
+    saved = training.new_run(_model_base(spark, folder, "season_holdout_model"))
     rows = features.difference_set_with_season(game_rows(spark, folder), latest_team_stats(spark, folder))
     rows = rows.where(F.col("college_season").between(2013, 2025))
     split = F.when(F.col("college_season") == 2025, "test").otherwise("train")
@@ -407,8 +409,8 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the trained model, load it back, and compare test-row probabilities."""
     saved = trained_difference_model(spark, folder)
     original = training.load_pipeline(saved)
-    copy = training.SavedModel(saved.root + "/round_trip")
-    original.write().overwrite().save(copy.pipeline)
+    copy = training.new_run(saved.root + "/round_trips")
+    original.write().save(copy.pipeline)
     reloaded = training.load_pipeline(copy)
     # Both models score the same rows in one pass: no join, no row ids.
     first = win_probability(original, training.test_rows(spark, saved), FEATURE_COLUMNS)

@@ -8,6 +8,8 @@ checkpoints, load ledgers) lives under the shared folder the cluster names in
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,15 @@ def state_dir(spark: SparkSession, kind: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/courtside/{kind}/{input_fingerprint(*inputs)}"
 
 
+def fresh_name(prefix: str = "") -> str:
+    """A new folder name that sorts after every earlier one from this clock.
+
+    State is never rewritten in place: each attempt writes a new folder and
+    readers pick the newest complete one, so no run deletes what another made.
+    """
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def overwrite_table(
     df: DataFrame,
     table: str,

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.columns import GAME_COLUMNS
 from courtside.operators.games import GAME_KEY, canonical_sides, parse_game_lines, team_sides
 from courtside.plans import fs
+from courtside.storage import fresh_name
 from courtside.sources.landing import LANDING_TABLES
 
 
@@ -74,13 +75,15 @@ def start_team_records_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep every team's season record current. Each epoch writes the updated
-    records into its own folder, so replaying an epoch after a stop rewrites
-    the same folder; readers merge the newest value per key."""
+    """Keep every team's season record current. Each epoch's updated records
+    go to a new folder per attempt; a replayed epoch writes the same rows
+    again under a new name, readers keep one complete attempt per epoch and
+    then the newest value per key."""
     updates = team_record_updates(read_game_line_stream(spark, source, max_files_per_trigger))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        folder = fresh_name(f"epoch-{epoch_id:012d}-")
+        batch.withColumn("_epoch", F.lit(epoch_id)).write.parquet(f"{sink}/{folder}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -93,7 +96,11 @@ def start_team_records_stream(
 
 def read_team_records(spark: SparkSession, sink: str) -> DataFrame:
     """Current records: per key, the row of the latest completed epoch."""
-    epochs = [n for n in fs.child_names(spark, sink) if n.startswith("epoch=") and fs.exists(spark, f"{sink}/{n}/_SUCCESS")]
+    chosen: dict[str, str] = {}
+    for name in sorted(fs.child_names(spark, sink)):
+        if name.startswith("epoch-") and fs.exists(spark, f"{sink}/{name}/_SUCCESS"):
+            chosen.setdefault(name.split("-")[1], name)
+    epochs = sorted(chosen.values())
     cols = ["games", "wins", "losses", "ties", "points_for", "points_against"]
     if not epochs:
         return spark.createDataFrame(

@@ -53,6 +53,7 @@ def test_csv_split_keeps_quotes_commas_and_trailing_fields(spark):
 
 
 def test_game_lines_ties_blanks_and_bad_dates(spark):
+    # Made-up result lines; the blank score, empty line and impossible date are deliberately broken.
     values = [
         game_line("11/09/2012", "Oak", 70, "Elm St.", 70),
         game_line("03/26/2024", "Oak", 58, "Elm St.", 75, " N   Somewhere, XX"),
@@ -85,6 +86,7 @@ def stat_row(team, conf, g, w, seed="NA", efg="50.0", efg_d="48.0", post="NA"):
 
 
 def test_headers_align_by_name_whatever_the_order(spark):
+    # Made-up statistics files whose headers drift the way real seasons do.
     reordered = "RK,TEAM,CONF,G,W,ADJOE,ADJDE,BARTHAG,EFG%,EFGD%,TOR,TORD,ORB,DRB,FTR,FTRD,2P_O,2P_D,3P_O,3P_D,ADJ_T,WAB,SEED,POSTSEASON"
     files = {
         "/landing/team_stats/a/cbb2020.csv": [HEADER, stat_row("Oak", "AAAAA", 30, 20, seed="3"), ""],
@@ -208,6 +210,7 @@ def test_even_odds_name_team_two(spark):
 
 
 def test_site_and_stage_records_against_brute_force(spark):
+    # Made-up result lines with flags, a mirrored report, a re-sent line and an empty line.
     values = [
         game_line("03/20/2024", "Oak", 70, "Elm", 60, " N   Some Arena, XX"),
         game_line("03/20/2024", "Elm", 60, "Oak", 70),  # the same game from the other side
@@ -263,6 +266,7 @@ def zero_record():
 def test_team_form_trend_against_brute_force(spark):
     import collections
 
+    # Made-up result lines.
     values = [
         game_line("01/01/2024", "Oak", 70, "Elm", 60),
         game_line("01/01/2024", "Elm", 60, "Oak", 70),  # mirrored report of the same game

@@ -148,6 +148,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
 
 
 def test_folder_readers_align_drifting_headers(spark, scratch_dir):
+    # Made-up delivery files: two seasons with different headers, and a results file ending in an empty line.
     stats_dir = os.path.join(scratch_dir, "stats", "assoc_001")
     os.makedirs(stats_dir)
     header_a = "Team,CONF,G,W,ADJOE,ADJDE,BARTHAG,EFG_O,EFG_D,TOR,TORD,ORB,DRB,FTR,FTRD,2P_O,2P_D,3P_O,3P_D,ADJ_T,WAB,POSTSEASON,SEED"

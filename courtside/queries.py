@@ -241,6 +241,11 @@ def stats_results_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_percentage_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and season: win share, opponents' and opponents' opponents' win shares, and the index."""
+    return records.rating_percentage_index(distinct_games(spark, folder))
+
+
 def unmatched_game_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Result names without a statistics row for their season."""
     return matching.unmatched_game_teams(game_rows(spark, folder), team_season_rows(spark, folder))

@@ -309,3 +309,50 @@ def test_same_rows_with_ansi_on_and_off(spark, name):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_rating_percentage_index_against_brute_force(spark):
+    import collections
+
+    from courtside.operators import records
+
+    # Made-up results: a small round robin with a tie and a team that meets one opponent only.
+    played = [
+        ("01/02/2024", "Oak", 70, "Elm", 60),
+        ("01/03/2024", "Elm", 65, "Ash", 65),
+        ("01/04/2024", "Ash", 80, "Oak", 75),
+        ("01/05/2024", "Oak", 90, "Elm", 50),
+        ("01/06/2024", "Fir", 55, "Ash", 66),
+        ("01/07/2024", "Elm", 71, "Ash", 70),
+    ]
+    values = [game_line(*p) for p in played]
+    dg = games.dedup_games(games.parse_game_lines(lines_df(spark, values)))
+    got = {r.team: r for r in records.rating_percentage_index(dg).collect()}
+
+    sides = collections.defaultdict(list)  # team -> [(opponent, points)]
+    for _, a, sa, b, sb in played:
+        pa = 1.0 if sa > sb else 0.5 if sa == sb else 0.0
+        sides[a].append((b, pa))
+        sides[b].append((a, 1.0 - pa))
+
+    def wp(t, without=None):
+        g = [p for o, p in sides[t] if o != without]
+        return sum(g) / len(g) if g else None
+
+    def owp(t):
+        vals = [wp(o, without=t) for o, _ in sides[t]]
+        vals = [v for v in vals if v is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    for t in sides:
+        r = got[t]
+        o = owp(t)
+        oo = [owp(x) for x, _ in sides[t]]
+        oo = [v for v in oo if v is not None]
+        oo = sum(oo) / len(oo) if oo else None
+        assert r.games == len(sides[t])
+        assert math.isclose(r.win_pct, wp(t))
+        assert (r.opponents_win_pct is None and o is None) or math.isclose(r.opponents_win_pct, o)
+        assert (r.opponents_opponents_win_pct is None and oo is None) or math.isclose(r.opponents_opponents_win_pct, oo)
+        if o is not None and oo is not None:
+            assert math.isclose(r.rpi, 0.25 * wp(t) + 0.5 * o + 0.25 * oo)

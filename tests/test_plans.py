@@ -32,6 +32,7 @@ NATIVE_JOBS = [
     "keyed_train_test_split",
     "site_and_stage_records",
     "team_form_trend",
+    "rating_percentage_index",
 ]
 
 

@@ -458,6 +458,69 @@ looked AS (
 SELECT s.column_name, s.value, list_resize(coalesce(l.ids, []::INTEGER[]), s.width, 0) AS ids
 FROM split s LEFT JOIN looked l ON l.column_name = s.column_name AND l.value = s.value"""
 
+SITE_AND_STAGE_RECORDS = _with(GAMES_CTE) + """,
+flagged AS (
+  SELECT *, string_split(regexp_extract(substr(value, 65), '^ ((?:[0-9]+OT|N|P)(?: (?:[0-9]+OT|N|P))*)(?:$| )', 1), ' ') AS flags
+  FROM games_all),
+fg AS (
+  SELECT game_date,
+    CASE WHEN team_1 < team_2 OR (team_1 = team_2 AND team_1_score <= team_2_score) THEN team_1 ELSE team_2 END AS team_a,
+    CASE WHEN team_1 < team_2 OR (team_1 = team_2 AND team_1_score <= team_2_score) THEN team_1_score ELSE team_2_score END AS score_a,
+    CASE WHEN team_1 < team_2 OR (team_1 = team_2 AND team_1_score <= team_2_score) THEN team_2 ELSE team_1 END AS team_b,
+    CASE WHEN team_1 < team_2 OR (team_1 = team_2 AND team_1_score <= team_2_score) THEN team_2_score ELSE team_1_score END AS score_b,
+    list_contains(flags, 'N') AS n, list_contains(flags, 'P') AS p,
+    len(list_filter(flags, lambda f: regexp_full_match(f, '[0-9]+OT'))) > 0 AS ot
+  FROM flagged
+  WHERE game_date IS NOT NULL AND team_1 <> '' AND team_2 <> '' AND team_1_score IS NOT NULL AND team_2_score IS NOT NULL),
+dg AS (
+  SELECT game_date, team_a, score_a, team_b, score_b, CAST(year(game_date + INTERVAL 7 MONTH) AS INTEGER) AS college_season,
+         bool_or(n) AS n, bool_or(p) AS p, bool_or(ot) AS ot
+  FROM fg GROUP BY game_date, team_a, score_a, team_b, score_b),
+sd AS (
+  SELECT team_a AS team, college_season, score_a > score_b AS won, n, p, ot FROM dg
+  UNION ALL SELECT team_b, college_season, score_b > score_a, n, p, ot FROM dg)
+SELECT team, college_season, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+  count(*) FILTER (WHERE n) AS neutral_games, count(*) FILTER (WHERE n AND won) AS neutral_wins,
+  count(*) FILTER (WHERE p) AS postseason_games, count(*) FILTER (WHERE p AND won) AS postseason_wins,
+  count(*) FILTER (WHERE ot) AS overtime_games, count(*) FILTER (WHERE ot AND won) AS overtime_wins
+FROM sd GROUP BY team, college_season"""
+
+TEAM_FORM_TREND = _with(GAMES_CTE, DEDUP_CTE) + """,
+sd AS (
+  SELECT team_a AS team, college_season, game_date, score_a > score_b AS won FROM dgames
+  UNION ALL SELECT team_b, college_season, game_date, score_b > score_a FROM dgames),
+daily AS (
+  SELECT team, college_season, game_date, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+         date_diff('day', DATE '1970-01-01', game_date) AS d
+  FROM sd GROUP BY ALL)
+SELECT team, college_season, game_date, games, wins,
+  sum(games) OVER w AS recent_games, sum(wins) OVER w AS recent_wins,
+  sum(wins) OVER w / sum(games) OVER w AS recent_win_rate
+FROM daily
+WINDOW w AS (PARTITION BY team, college_season ORDER BY d RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+RATING_PERCENTAGE_INDEX = _with(GAMES_CTE, DEDUP_CTE) + """,
+sd AS (
+  SELECT team_a AS team, college_season, team_b AS opponent,
+         CASE WHEN score_a > score_b THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END AS pts FROM dgames
+  UNION ALL SELECT team_b, college_season, team_a,
+         CASE WHEN score_b > score_a THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END FROM dgames),
+tot AS (SELECT team, college_season, count(*) AS g, sum(pts) AS w FROM sd GROUP BY ALL),
+pr AS (SELECT team, opponent, college_season, count(*) AS pg, sum(pts) AS pw FROM sd GROUP BY ALL),
+owp AS (
+  SELECT s.team, s.college_season, avg((t.w - p.pw) / nullif(t.g - p.pg, 0)) AS owp
+  FROM sd s
+  JOIN tot t ON t.team = s.opponent AND t.college_season = s.college_season
+  JOIN pr p ON p.team = s.opponent AND p.opponent = s.team AND p.college_season = s.college_season
+  GROUP BY s.team, s.college_season),
+oowp AS (
+  SELECT s.team, s.college_season, avg(o.owp) AS oowp
+  FROM sd s LEFT JOIN owp o ON o.team = s.opponent AND o.college_season = s.college_season
+  GROUP BY s.team, s.college_season)
+SELECT t.team, t.college_season, t.g AS games, t.w / t.g AS win_pct, o.owp AS opponents_win_pct,
+       oo.oowp AS opponents_opponents_win_pct, 0.25 * (t.w / t.g) + 0.5 * o.owp + 0.25 * oo.oowp AS rpi
+FROM tot t LEFT JOIN owp o USING (team, college_season) LEFT JOIN oowp oo USING (team, college_season)"""
+
 # Jobs whose rows these statements state exactly, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "team_stats_job": TEAM_STATS_ROWS,
@@ -501,6 +564,9 @@ REFERENCE_SQL: dict[str, str] = {
     "publish_feature_table": PUBLISH_FEATURE_TABLE,
     "normalize_features": NORMALIZE_FEATURES,
     "vectorize_text": VECTORIZE_TEXT,
+    "site_and_stage_records": SITE_AND_STAGE_RECORDS,
+    "team_form_trend": TEAM_FORM_TREND,
+    "rating_percentage_index": RATING_PERCENTAGE_INDEX,
 }
 
 

@@ -25,37 +25,36 @@ TEAM_WIDTH = 4
 CONFERENCE_WIDTH = 1
 
 
-def consecutive_ids(values: DataFrame, column: str, start: int = FIRST_ID) -> DataFrame:
-    """(column, id) for the distinct non-NULL values, ids consecutive from
-    ``start`` in ascending code-point order."""
-    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    ranged = cut_lineage(
-        distinct.repartitionByRange(column).withColumn("_pid", F.spark_partition_id())
+def consecutive_ids(
+    values: DataFrame, column: str, start: int = FIRST_ID, by: str | None = None
+) -> DataFrame:
+    """(by, column, id) for the distinct non-NULL values, ids consecutive from
+    ``start`` in ascending code-point order, counted separately per ``by``
+    group when given."""
+    keys = [by, column] if by else [column]
+    distinct = values.select(*keys).where(F.col(column).isNotNull()).distinct()
+    ranged = cut_lineage(distinct.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
+    group = [by] if by else []
+    sizes = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_pid", F.sum("_n").over(before).alias("_off")).fillna(0, subset=["_off"])
+    numbered = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*group, "_pid").orderBy(column))
     )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(column)))
-    # One row per partition: a size bound that holds at any data volume.
-    return numbered.join(F.broadcast(offsets), "_pid").select(
-        column, (F.lit(start) + F.col("_off") + F.col("_rn") - 1).cast("int").alias("id")
+    # At most one row per partition and group: a size bound that holds at any data volume.
+    return numbered.join(F.broadcast(offsets), [*group, "_pid"]).select(
+        *keys, (F.lit(start) + F.col("_off") + F.col("_rn") - 1).cast("int").alias("id")
     )
 
 
 def build_vocabulary(stats: DataFrame, columns: tuple[str, ...] = ("team", "conference")) -> DataFrame:
-    """(column_name, value, id) for each column's distinct non-NULL values."""
-    parts = [
-        consecutive_ids(stats.select(F.col(c).alias("value")), "value").select(
-            F.lit(c).alias("column_name"), "value", "id"
-        )
-        for c in columns
-    ]
-    out = parts[0]
+    """(column_name, value, id) for each column's distinct non-NULL values,
+    numbered per column in one pass."""
+    parts = [stats.select(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    values = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values = values.unionByName(p)
+    return consecutive_ids(values, "value", by="column_name").select("column_name", "value", "id")
 
 
 def word_vocabulary(stats: DataFrame) -> DataFrame:

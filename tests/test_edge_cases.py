@@ -356,3 +356,16 @@ def test_rating_percentage_index_against_brute_force(spark):
         assert (r.opponents_opponents_win_pct is None and oo is None) or math.isclose(r.opponents_opponents_win_pct, oo)
         if o is not None and oo is not None:
             assert math.isclose(r.rpi, 0.25 * wp(t) + 0.5 * o + 0.25 * oo)
+
+
+def test_consecutive_ids_per_group_over_many_partitions(spark, scratch_dir):
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    base = spark.range(0, 6000, numPartitions=16)
+    values = base.select(
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("g"),
+        F.format_string("v%05d", (F.col("id") * 7919) % 6000).alias("v"),
+    )
+    got = vocabulary.consecutive_ids(values, "v", by="g").collect()
+    for g in ("a", "b"):
+        rows = sorted((r.v, r.id) for r in got if r.g == g)
+        assert [i for _, i in rows] == list(range(2, 2 + len(rows)))

@@ -34,14 +34,14 @@ def landing_stream_path(folder: str, name: str) -> str:
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    A large or unsplittable file can arrive as a handful of splits, and every
+    A small or unsplittable file can arrive as a handful of splits, and every
     projection and broadcast join fused into the scan would then run in that
-    many tasks. Below the default parallelism the rows are redistributed
-    round-robin; a scan that already splits widely is left as it is, so large
-    inputs pay no extra shuffle.
+    many tasks. When fewer than half the cores would have work, the rows are
+    redistributed round-robin; a scan that already keeps most cores busy is
+    left as it is, so large inputs pay no extra shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -435,7 +435,7 @@ SELECT team_1, team_2, team_1_won,
   THEN [{", ".join(f"({f} - m{i}) / greatest(sqrt(v{i}), 1e-7)" for i, f in enumerate(FEATURE_COLUMNS))}] END AS normalized_stats
 FROM d CROSS JOIN m"""
 
-VECTORIZE_TEXT = "WITH d AS (" + DIFFERENCE_TRAINING_SET + "),\n" + TEAM_STATS_CTE + """,
+_VECTORIZE_CTES = "WITH d AS (" + DIFFERENCE_TRAINING_SET + "),\n" + TEAM_STATS_CTE + """,
 vocab AS (
   SELECT column_name, value, CAST(1 + row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS id
   FROM (SELECT DISTINCT 'team' AS column_name, team AS value FROM team_stats WHERE team IS NOT NULL
@@ -454,10 +454,34 @@ w AS (
 looked AS (
   SELECT w.column_name, w.value, w.width, list(coalesce(v.id, 1) ORDER BY w.pos) AS ids
   FROM w LEFT JOIN vocab v ON v.column_name = w.column_name AND v.value = w.word
-  WHERE w.pos <= w.width GROUP BY ALL)
+  WHERE w.pos <= w.width GROUP BY ALL)"""
+
+_VECTORIZED = """
 SELECT s.column_name, s.value, list_resize(coalesce(l.ids, []::INTEGER[]), s.width, 0) AS ids
 FROM split s LEFT JOIN looked l ON l.column_name = s.column_name AND l.value = s.value"""
 
+VECTORIZE_TEXT = _VECTORIZE_CTES + _VECTORIZED
+
+def _complete(prefix: str = "") -> str:
+    return " AND ".join(f"{prefix}{f} IS NOT NULL AND NOT isnan({prefix}{f})" for f in FEATURE_COLUMNS)
+
+
+MODEL_READY_DATASET = _VECTORIZE_CTES + f""",
+vec AS ({_VECTORIZED}),
+m AS (SELECT {", ".join(f"avg({f}) AS m{i}, var_pop({f}) AS v{i}" for i, f in enumerate(FEATURE_COLUMNS))}
+      FROM d WHERE {_complete()})
+SELECT d.team_1, d.team_2,
+  coalesce(v1.ids, [0, 0, 0, 0]) AS team_1_vector, coalesce(v2.ids, [0, 0, 0, 0]) AS team_2_vector,
+  coalesce(c1.ids, [0]) AS team_1_conference_vector, coalesce(c2.ids, [0]) AS team_2_conference_vector,
+  CASE WHEN {_complete("d.")}
+  THEN [{", ".join(f"(d.{f} - m{i}) / greatest(sqrt(v{i}), 1e-7)" for i, f in enumerate(FEATURE_COLUMNS))}] END AS normalized_stats,
+  CASE WHEN d.team_1_won THEN 1.0 WHEN NOT d.team_1_won THEN 0.0 END AS label
+FROM d CROSS JOIN m
+LEFT JOIN vec v1 ON v1.column_name = 'team' AND v1.value = d.team_1
+LEFT JOIN vec v2 ON v2.column_name = 'team' AND v2.value = d.team_2
+LEFT JOIN vec c1 ON c1.column_name = 'conference' AND c1.value = d.t1_conference
+LEFT JOIN vec c2 ON c2.column_name = 'conference' AND c2.value = d.t2_conference"""
+
 SITE_AND_STAGE_RECORDS = _with(GAMES_CTE) + """,
 flagged AS (
   SELECT *, string_split(regexp_extract(substr(value, 65), '^ ((?:[0-9]+OT|N|P)(?: (?:[0-9]+OT|N|P))*)(?:$| )', 1), ' ') AS flags
@@ -564,6 +588,7 @@ REFERENCE_SQL: dict[str, str] = {
     "publish_feature_table": PUBLISH_FEATURE_TABLE,
     "normalize_features": NORMALIZE_FEATURES,
     "vectorize_text": VECTORIZE_TEXT,
+    "model_ready_dataset": MODEL_READY_DATASET,
     "site_and_stage_records": SITE_AND_STAGE_RECORDS,
     "team_form_trend": TEAM_FORM_TREND,
     "rating_percentage_index": RATING_PERCENTAGE_INDEX,

@@ -95,3 +95,38 @@ def test_model_ready_rows(spark):
     assert df.count() == q.difference_training_set(spark, path).count()
     assert df.where((F.size("team_1_vector") != 4) | (F.size("team_1_conference_vector") != 1)).count() == 0
     assert df.where(F.col("normalized_stats").isNotNull() & (F.size("normalized_stats") != 28)).count() == 0
+
+
+def test_assembled_vectors_follow_the_width_profile(spark, difference_metrics):
+    import math
+
+    from pyspark.ml.functions import vector_to_array
+
+    from courtside.columns import FEATURE_COLUMNS
+    from courtside.model import training
+
+    path = data_dir(FOLDER)
+    saved = q.trained_difference_model(spark, path)
+    widths = {r.column_name: r.width for r in spark.read.parquet(saved.table("widths")).collect()}
+    moments = {r.feature: (r.mean, r.variance) for r in spark.read.parquet(saved.table("moments")).collect()}
+    width = 28 + 2 * widths["team"] + 2 * widths["conference"]
+    rows = q.assemble_feature_vector(spark, path).limit(50).collect()
+    assert rows and all(len(r.features) == width for r in rows)
+    assert all(sum(1 for v in r.features[28:] if v != 0) == 4 for r in rows)
+
+    # One made-up row with every feature at 1.0 goes through the saved stages.
+    cols = ", ".join(f"{f} double" for f in FEATURE_COLUMNS)
+    one = spark.createDataFrame(
+        [("Oak", "Elm", "AAAAA", "BBBBB", *[1.0] * 28)],
+        f"team_1 string, team_2 string, t1_conference string, t2_conference string, {cols}",
+    )
+    model = training.load_pipeline(saved)
+    prepared = one
+    for stage in model.stages:
+        prepared = stage.transform(prepared)
+        if "_features" in prepared.columns:
+            break
+    vec = prepared.select(vector_to_array("_features").alias("v")).first().v
+    for i, f in enumerate(FEATURE_COLUMNS):
+        mean, var = moments[f]
+        assert math.isclose(vec[i], (1.0 - mean) / max(math.sqrt(var), 1e-7), rel_tol=1e-9, abs_tol=1e-9)

@@ -67,3 +67,24 @@ def test_games_are_streamed_and_the_dimension_broadcast(spark):
     for line in physical.splitlines():
         if "BroadcastHashJoin" in line and "Inner" in line:
             assert "BuildRight" in line
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_games",
+        "team_season_records",
+        "game_file_audit",
+        "duplicate_game_lines_report",
+        "late_game_lines_report",
+        "unmatched_game_teams",
+        "team_stats_latest_snapshot",
+    ],
+)
+def test_groupings_combine_before_the_shuffle(spark, name):
+    """A key holding a large share of rows (the placeholder opponent, a
+    re-sent line, one big file) is pre-aggregated per task: every grouping
+    exchange is fed by a partial aggregate."""
+    text = plan_text(getattr(q, name)(spark, data_dir("sf0.001")))
+    assert "partial_" in text
+    assert "Window" not in text

@@ -246,6 +246,15 @@ def rating_percentage_index(spark: SparkSession, folder: str) -> DataFrame:
     return records.rating_percentage_index(distinct_games(spark, folder))
 
 
+def conference_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conference and season: mean rating index of its teams and its cross-conference record."""
+    dg = distinct_games(spark, folder)
+    latest = latest_team_stats(spark, folder)
+    return records.conference_strength(
+        records.rating_percentage_index(dg), latest, records.conference_cross_records(dg, latest)
+    )
+
+
 def unmatched_game_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Result names without a statistics row for their season."""
     return matching.unmatched_game_teams(game_rows(spark, folder), team_season_rows(spark, folder))

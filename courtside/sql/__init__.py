@@ -545,6 +545,20 @@ SELECT t.team, t.college_season, t.g AS games, t.w / t.g AS win_pct, o.owp AS op
        oo.oowp AS opponents_opponents_win_pct, 0.25 * (t.w / t.g) + 0.5 * o.owp + 0.25 * oo.oowp AS rpi
 FROM tot t LEFT JOIN owp o USING (team, college_season) LEFT JOIN oowp oo USING (team, college_season)"""
 
+CONFERENCE_STRENGTH_RATINGS = f"""
+WITH r AS ({RATING_PERCENTAGE_INDEX}),
+l AS ({TEAM_STATS_LATEST_SNAPSHOT}),
+x AS ({CONFERENCE_CROSS_RECORDS}),
+m AS (
+  SELECT l.conference, r.college_season, count(*) AS teams, avg(r.rpi) AS avg_rpi, avg(r.win_pct) AS avg_win_pct
+  FROM r JOIN l ON l.team = r.team AND l.college_season = r.college_season
+  WHERE l.conference IS NOT NULL GROUP BY ALL),
+c AS (SELECT conference, college_season, sum(games) AS g, sum(wins) AS w FROM x GROUP BY ALL)
+SELECT m.conference, m.college_season, m.teams, m.avg_rpi, m.avg_win_pct,
+       CAST(coalesce(c.g, 0) AS BIGINT) AS cross_games, CAST(coalesce(c.w, 0) AS BIGINT) AS cross_wins,
+       c.w / c.g AS cross_win_pct
+FROM m LEFT JOIN c USING (conference, college_season)"""
+
 # Jobs whose rows these statements state exactly, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "team_stats_job": TEAM_STATS_ROWS,
@@ -592,6 +606,7 @@ REFERENCE_SQL: dict[str, str] = {
     "site_and_stage_records": SITE_AND_STAGE_RECORDS,
     "team_form_trend": TEAM_FORM_TREND,
     "rating_percentage_index": RATING_PERCENTAGE_INDEX,
+    "conference_strength_ratings": CONFERENCE_STRENGTH_RATINGS,
 }
 
 

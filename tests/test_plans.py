@@ -33,6 +33,7 @@ NATIVE_JOBS = [
     "site_and_stage_records",
     "team_form_trend",
     "rating_percentage_index",
+    "conference_strength_ratings",
 ]
 
 

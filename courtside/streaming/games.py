@@ -67,6 +67,11 @@ def team_record_updates(lines: DataFrame) -> DataFrame:
     )
 
 
+# Disk-backed state for queries whose state keeps every key seen.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start_team_records_stream(
     spark: SparkSession,
     source: str,
@@ -74,6 +79,7 @@ def start_team_records_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_provider: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
     """Keep every team's season record current. Each epoch's updated records
     go to a new folder per attempt; a replayed epoch writes the same rows
@@ -91,7 +97,19 @@ def start_team_records_stream(
         .foreachBatch(write_epoch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if state_provider is None:
+        return writer.start()
+    # The provider is fixed in the query's checkpoint when it first starts, so
+    # the session setting is changed only while this query starts.
+    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, state_provider)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
 def read_team_records(spark: SparkSession, sink: str) -> DataFrame:

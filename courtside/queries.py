@@ -22,7 +22,7 @@ from courtside.plans.fs import file_signature
 from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
 from courtside.sources.landing import landing_path, landing_stream_path
-from courtside.storage import shared_dir, state_dir
+from courtside.storage import cut_lineage, shared_dir, state_dir
 from courtside.streaming import games as game_streams
 from courtside.streaming import predictions as prediction_streams
 
@@ -343,9 +343,14 @@ def normalize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_ready_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Id arrays, standardized features and numeric label per training row."""
+    """Id arrays, standardized features and numeric label per training row.
+
+    The difference set is read twice (for its moments, then for the rows), so
+    it is materialized once in the shared checkpoint folder rather than derived
+    twice from the landing tables.
+    """
     stats = team_season_rows(spark, folder)
-    train = difference_training_set(spark, folder)
+    train = cut_lineage(difference_training_set(spark, folder))
     state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
     return training.model_ready(train, FEATURE_COLUMNS, vocabulary.build_vocabulary(stats), state)
 

@@ -1,0 +1,34 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from courtside.storage import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every end of ``links`` (a, b); the component is its least node.
+
+    Every node's neighbours are linked to the least of them, larger and smaller
+    ones in turn, until all links lead to their component's least node. A step
+    takes two joins on nodes, which adaptive execution splits where one node has
+    many links; nothing is gathered by node.
+    """
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = cut_lineage(edges), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges = cut_lineage(smaller.where("a <> b").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

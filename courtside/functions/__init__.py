@@ -8,7 +8,6 @@ from courtside.functions.text import ascii_punctuation_stripped, fold_name, spli
 from courtside.functions.values import (
     is_decimal_text,
     na_to_null,
-    normalize_na,
     parse_double,
     parse_int,
     utc_date,
@@ -22,7 +21,6 @@ __all__ = [
     "fold_name",
     "is_decimal_text",
     "na_to_null",
-    "normalize_na",
     "parse_double",
     "parse_int",
     "season_from_date",

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# Possessive, so that long quoted fields need no stack for backtracking.
+CSV_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def unquote_csv_field(field: Column) -> Column:

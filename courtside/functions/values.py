@@ -16,10 +16,8 @@ NA_MARKERS = ["NA", "N/A"]
 # bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-
-def normalize_na(c: Column) -> Column:
-    """Rewrite exactly ``NA`` as ``N/A``; other values pass through."""
-    return F.when(c == F.lit("NA"), F.lit("N/A")).otherwise(c)
+# The same with an optional exponent and surrounding blanks, or "not a number".
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
 
 
 def na_to_null(c: Column) -> Column:
@@ -33,8 +31,11 @@ def parse_int(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Parse text as a double; unparsable text gives NULL."""
-    return c.try_cast("double")
+    """Parse a plain or exponent decimal, or ``NaN``; other text gives NULL.
+
+    A cast alone would also take type suffixes and hexadecimal digits.
+    """
+    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -19,6 +19,7 @@ from courtside.model import classifier, normalizer, vocabulary
 from courtside.operators.joins import bounded_broadcast
 from courtside.operators.sampling import random_split_column
 from courtside.plans import fs
+from courtside.sources.landing import spread
 from courtside.storage import cut_lineage, fresh_name
 
 
@@ -104,11 +105,7 @@ def train_and_save(
     }
     usable = prepared.where("usable")
     train = usable.where(F.col("split") == "train").drop("split", "usable")
-    # Every optimizer pass scans the training rows, so spread them over all cores.
-    parallelism = spark.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    train = train.persist()
+    train = spread(train).persist()  # every optimizer pass scans the training rows
     test = usable.where(F.col("split") == "test").drop("split", "usable")
 
     vocab, moments, widths = fit_preprocessing(stats, train, features, seed=config.seed)
@@ -125,7 +122,8 @@ def train_and_save(
     vocab.write.parquet(saved.table("vocabulary"))
     moments.write.parquet(saved.table("moments"))
     widths.write.parquet(saved.table("widths"))
-    test.write.parquet(saved.table("test_rows"))
+    trained = classifier.win_probability(model, test, features)
+    trained.withColumnRenamed("probability", "trained_probability").write.parquet(saved.table("test_rows"))
 
     reloaded = PipelineModel.load(saved.pipeline)
     test_saved = spark.read.parquet(saved.table("test_rows"))

@@ -181,8 +181,8 @@ def require_single_row(df: DataFrame, what: str) -> DataFrame:
 
 
 def association_of(path: Column) -> Column:
-    """The folder after ``/landing/team_stats/`` in a statistics file path."""
-    return F.regexp_extract(path, r"/landing/team_stats/([^/]+)/", 1)
+    """The folder after ``/landing/team_stats/`` in a statistics file path, NULL without one."""
+    return F.nullif(F.regexp_extract(path, r"/landing/team_stats/([^/]+)/", 1), F.lit(""))
 
 
 def tournament_pair_features(latest_stats: DataFrame, college_season: int) -> DataFrame:

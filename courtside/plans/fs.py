@@ -23,15 +23,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
-
-def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of every file under ``path``, as text."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return "absent"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        s = it.next()
-        parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
-    return ",".join(sorted(parts))

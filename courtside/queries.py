@@ -18,11 +18,10 @@ from courtside.model import normalizer, training, vocabulary
 from courtside.model.classifier import pick_winner, win_probability
 from courtside.operators import features, games, matching, profiles, records, sampling, team_stats
 from courtside.plans import jobs, snapshots
-from courtside.plans.fs import file_signature
 from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
-from courtside.sources.landing import landing_path, landing_stream_path
-from courtside.storage import cut_lineage, shared_dir, state_dir
+from courtside.sources.landing import LANDING_TABLES, landing_path
+from courtside.storage import cut_lineage, overwrite_table, shared_dir, state_dir
 from courtside.streaming import games as game_streams
 from courtside.streaming import predictions as prediction_streams
 
@@ -335,7 +334,7 @@ def fit_normalizer(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized feature array per training row, from complete-row moments."""
-    train = difference_training_set(spark, folder)
+    train = cut_lineage(difference_training_set(spark, folder))  # read for moments, then for rows
     state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
     return train.select(
         "team_1", "team_2", "team_1_won", normalizer.normalized_array(FEATURE_COLUMNS, state).alias("normalized_stats")
@@ -362,15 +361,25 @@ WIDE_FEATURES = [f"t1_{c}" for c in WIDE_NUMERIC_SIDE_COLUMNS] + [
 ]
 
 
-def _inputs(spark: SparkSession, folder: str) -> list[str]:
-    """Identity of a landing folder's content: path plus file sizes and times."""
-    return [folder] + [
-        file_signature(spark, landing_path(folder, t)) for t in ("stat_csv_lines", "game_lines", "matchup_requests")
-    ]
+def _job_state(spark: SparkSession, folder: str, job: str) -> str:
+    """Where a job keeps its state for a landing folder, whatever is delivered to it."""
+    return state_dir(spark, job, folder.rstrip("/"))
+
+
+def _training_data_version(spark: SparkSession, folder: str) -> str:
+    """Changes with the files that models are trained on; one aggregate over file metadata."""
+    totals = []
+    for table in ("stat_csv_lines", "game_lines"):
+        file = spark.read.schema(LANDING_TABLES[table]).parquet(landing_path(folder, table)).select(
+            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        totals.append(file.agg(F.count("*"), F.bit_xor(F.xxhash64(*file.columns)), F.max("file_modification_time")).first())
+    return repr([tuple(t) for t in totals])
 
 
 def _model_base(spark: SparkSession, folder: str, kind: str) -> str:
-    return state_dir(spark, kind, *_inputs(spark, folder))
+    """Where models of a kind are saved; changed training data gets a new model."""
+    return state_dir(spark, kind, folder.rstrip("/"), _training_data_version(spark, folder))
 
 
 def train_difference_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,18 +434,13 @@ def season_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the trained model, load it back, and compare test-row probabilities."""
+    """Load the saved model and compare its test-row probabilities with those
+    that the trained model gave before it was saved."""
     saved = trained_difference_model(spark, folder)
-    original = training.load_pipeline(saved)
-    copy = training.new_run(saved.root + "/round_trips")
-    original.write().save(copy.pipeline)
-    reloaded = training.load_pipeline(copy)
-    # Both models score the same rows in one pass: no join, no row ids.
-    first = win_probability(original, training.test_rows(spark, saved), FEATURE_COLUMNS)
-    both = win_probability(reloaded, first.withColumnRenamed("probability", "_a"), FEATURE_COLUMNS)
-    return both.agg(
-        F.count(F.lit(1)).alias("rows_scored"),
-        F.coalesce(F.max(F.abs(F.col("_a") - F.col("probability"))), F.lit(0.0)).alias("max_abs_difference"),
+    scored = win_probability(training.load_pipeline(saved), training.test_rows(spark, saved), FEATURE_COLUMNS)
+    apart = F.abs(F.col("trained_probability") - F.col("probability"))
+    return scored.agg(
+        F.count(F.lit(1)).alias("rows_scored"), F.coalesce(F.max(apart), F.lit(0.0)).alias("max_abs_difference")
     )
 
 
@@ -530,13 +534,15 @@ def validated_team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_game_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine incomplete result lines; load complete games. Returns the quarantine."""
-    quarantine, _ = jobs.quarantined_game_results_job(
+    """Quarantine incomplete result lines; load complete games. Returns the quarantine;
+    the lines per reason are written to a table beside it."""
+    quarantine, reasons = jobs.quarantined_game_results_job(
         game_lines(spark, folder),
         table=jobs.GAMES_TABLE + "_complete",
         path=_table_path(spark, "games_complete"),
         quarantine_path=_table_path(spark, "games_quarantine"),
     )
+    overwrite_table(reasons, jobs.GAMES_TABLE + "_quarantine_reasons", _table_path(spark, "games_quarantine_reasons"))
     return quarantine
 
 
@@ -551,13 +557,13 @@ def publish_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_team_stats_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the statistics files into the keyed newest-row table."""
-    path = state_dir(spark, "team_stats_latest", *_inputs(spark, folder))
+    path = _job_state(spark, folder, "team_stats_latest")
     return snapshots.upsert_latest_stats(team_season_rows(spark, folder, lineage=True), path)
 
 
 def incremental_game_results_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load result files not loaded before; the game table after the run."""
-    loader = GameLoader(spark, state_dir(spark, "incremental_games", *_inputs(spark, folder)))
+    loader = GameLoader(spark, _job_state(spark, folder, "incremental_games"))
     return loader.run(game_lines(spark, folder))
 
 
@@ -566,9 +572,9 @@ def incremental_game_results_load(spark: SparkSession, folder: str) -> DataFrame
 
 def game_results_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Parse arriving result lines into the game table; the table once caught up."""
-    root = state_dir(spark, "game_results_stream", *_inputs(spark, folder))
+    root = _job_state(spark, folder, "game_results_stream")
     q = game_streams.start_game_results_stream(
-        spark, landing_stream_path(folder, "game_lines"), f"{root}/table", f"{root}/checkpoint"
+        spark, landing_path(folder, "game_lines"), f"{root}/table", f"{root}/checkpoint"
     )
     q.awaitTermination()
     return game_streams.read_stream_game_table(spark, f"{root}/table")
@@ -576,9 +582,9 @@ def game_results_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_team_records(spark: SparkSession, folder: str) -> DataFrame:
     """Team season records kept current from arriving result lines."""
-    root = state_dir(spark, "team_records_stream", *_inputs(spark, folder))
+    root = _job_state(spark, folder, "team_records_stream")
     q = game_streams.start_team_records_stream(
-        spark, landing_stream_path(folder, "game_lines"), f"{root}/records", f"{root}/checkpoint"
+        spark, landing_path(folder, "game_lines"), f"{root}/records", f"{root}/checkpoint"
     )
     q.awaitTermination()
     return game_streams.read_team_records(spark, f"{root}/records")
@@ -587,10 +593,10 @@ def streaming_team_records(spark: SparkSession, folder: str) -> DataFrame:
 def stream_matchup_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for arriving scoring requests; all of them once caught up."""
     saved = trained_difference_model(spark, folder)
-    root = state_dir(spark, "prediction_stream", *_inputs(spark, folder))
+    root = _job_state(spark, folder, "prediction_stream")
     q = prediction_streams.start_prediction_stream(
         spark,
-        landing_stream_path(folder, "matchup_requests"),
+        landing_path(folder, "matchup_requests"),
         team_season_rows(spark, folder),
         training.load_pipeline(saved),
         f"{root}/predictions",

@@ -21,31 +21,26 @@ LANDING_TABLES: dict[str, str] = {
 }
 
 
-def landing_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+# Session setting: how many partitions to spread every landing scan over.
+SCAN_PARTITIONS = "spark.courtside.scan.partitions"
 
 
-def landing_stream_path(folder: str, name: str) -> str:
-    """A glob naming the table's file(s), the form a file stream source needs;
-    new files named ``<name>*.parquet`` in the folder arrive as new data."""
+def landing_path(folder: str, name: str) -> str:
+    """A glob naming the table's file(s): ``<name>.parquet`` and later
+    deliveries named ``<name>*.parquet``. Batch jobs and streams both read it."""
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan when the session's setting asks for it.
 
-    A small or unsplittable file can arrive as a handful of splits, and every
-    projection and broadcast join fused into the scan would then run in that
-    many tasks. When fewer than half the cores would have work, the rows are
-    redistributed round-robin; a scan that already keeps most cores busy is
-    left as it is, so large inputs pay no extra shuffle.
+    Unset, a scan keeps its own splits, so results that depend on the row
+    layout don't depend on the size of the cluster.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder`` with its declared schema."""
-    return spread_over_cores(spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(folder, name)))
+    return spread(spark.read.schema(LANDING_TABLES[name]).parquet(landing_path(folder, name)))

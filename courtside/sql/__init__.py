@@ -524,11 +524,12 @@ FROM daily
 WINDOW w AS (PARTITION BY team, college_season ORDER BY d RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)"""
 
 RATING_PERCENTAGE_INDEX = _with(GAMES_CTE, DEDUP_CTE) + """,
+rgames AS (SELECT * FROM dgames WHERE team_a <> 'Non-Division I' AND team_b <> 'Non-Division I'),
 sd AS (
   SELECT team_a AS team, college_season, team_b AS opponent,
-         CASE WHEN score_a > score_b THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END AS pts FROM dgames
+         CASE WHEN score_a > score_b THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END AS pts FROM rgames
   UNION ALL SELECT team_b, college_season, team_a,
-         CASE WHEN score_b > score_a THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END FROM dgames),
+         CASE WHEN score_b > score_a THEN 1.0 WHEN score_a = score_b THEN 0.5 ELSE 0.0 END FROM rgames),
 tot AS (SELECT team, college_season, count(*) AS g, sum(pts) AS w FROM sd GROUP BY ALL),
 pr AS (SELECT team, opponent, college_season, count(*) AS pg, sum(pts) AS pw FROM sd GROUP BY ALL),
 owp AS (

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtside.llm.words import split_words
+
 # The low bits of a k-mer's key hold its place in the text, the others its hash.
 PLACE_BITS = 28
 
@@ -31,7 +33,7 @@ def seeds(hashes: int) -> list[int]:
 
 def word_kmers(text: Column, k: int) -> Column:
     """A hash for the k-mer at each word; a text of fewer than k words is one k-mer."""
-    words = F.transform(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: F.xxhash64(w))
+    words = F.transform(split_words(text), lambda w: F.xxhash64(w))
     return let(
         words,
         lambda w: F.when(F.size(w) < k, F.array(F.xxhash64(w))).otherwise(

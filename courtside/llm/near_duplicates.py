@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from courtside.llm.components import connected_components
 from courtside.llm.tables import read_table
+from courtside.llm.words import WORD, split_words
 from courtside.operators.joins import bounded_broadcast
 from courtside.storage import cut_lineage
 
@@ -90,7 +91,7 @@ def signature(words: pd.Series) -> pd.Series:
 
 @lru_cache(maxsize=64)
 def run_counts(text: str) -> Counter:
-    words = text.lower().split()
+    words = WORD.findall(text.lower())
     return Counter(zip(*(words[j:] for j in range(RUN_WORDS)))) if len(words) >= RUN_WORDS else Counter([tuple(words)])
 
 
@@ -109,7 +110,7 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def hashed_words(text: Column) -> Column:
-    return F.transform(F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+"), lambda w: F.xxhash64(w))
+    return F.transform(split_words(F.lower(text)), lambda w: F.xxhash64(w))
 
 
 def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -127,7 +128,9 @@ def near_duplicate_classes(
 
     A class is a connected component of links; its id is its least doc_id. Texts
     with the same words are one text from the start, so exact copies cost no
-    pairs. Null, empty and blank texts are the same text.
+    pairs. Null, empty and blank texts are the same text. Rows that share an id are
+    one document. A row without an id is in the class of its text's other rows, or
+    in none (null).
 
     All pairs of a bucket of up to ``small_bucket`` texts are compared. In a
     larger one every text meets the family's most central text, then in further
@@ -143,10 +146,14 @@ def near_duplicate_classes(
             signature("words").alias("signature"),
         )
     )
-    texts = signed.groupBy("key_1", "key_2").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    texts = (
+        signed.where("doc_id is not null")
+        .groupBy("key_1", "key_2")
+        .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    )
     members = cut_lineage(
         signed.select("doc_id", "key_1", "key_2")
-        .join(texts.select("key_1", "key_2", F.col("first.doc_id").alias("text_id")), ["key_1", "key_2"])
+        .join(texts.select("key_1", "key_2", F.col("first.doc_id").alias("text_id")), ["key_1", "key_2"], "left")
         .select("doc_id", "text_id")
     )
     bands = F.array(
@@ -160,7 +167,7 @@ def near_duplicate_classes(
     bodies = cut_lineage(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(bounded_broadcast(near), "doc_id")
-        .dropDuplicates(["doc_id"])
+        .distinct()
     )
     small = shared.where(F.col("texts") <= small_bucket).select("band", F.col("text_id").alias("a"))
     large = shared.where(F.col("texts") > small_bucket)

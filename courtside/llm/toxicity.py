@@ -30,9 +30,10 @@ def text_grams(text: str | None) -> list[np.ndarray]:
     codes = np.frombuffer(letters, dtype="<u4").astype(np.uint64)
     found = []
     for n in ORDERS:
-        keys = np.full(max(0, len(codes) - n + 1), n, dtype=np.uint64)
+        places = max(0, len(codes) - n + 1)
+        keys = np.full(places, n, dtype=np.uint64)
         for j in range(n):
-            keys = (keys ^ codes[j : len(codes) - n + 1 + j]) * np.uint64(0x9E3779B97F4A7C15)
+            keys = (keys ^ codes[j : j + places]) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(29)
         found.append(keys)
     return found

@@ -35,10 +35,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group."""
+    """The document with the least id of each group, once; rows without an id stay."""
     classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    kept = cut_lineage(classes.where("doc_id = class_id").select("doc_id").distinct())
-    return docs.join(bounded_broadcast(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
+    special = cut_lineage(ids.where("doc_id <> class_id or rows > 1"))
+    repeated = special.where("doc_id = class_id").select("doc_id")
+    once = docs.join(bounded_broadcast(special.select("doc_id")), "doc_id", "left_anti")
+    again = docs.join(bounded_broadcast(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -42,26 +42,38 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = special_strings(json.loads(vocabulary))
+        ids = self.tokenizer.get_vocab()
+        # A vocabulary entry has one letter per byte that it stands for.
+        self.width = np.zeros(max(ids.values()) + 1, dtype=np.int64)
+        self.width[list(ids.values())] = [len(letters) for letters in ids]
         self.known: dict[str, bytes] = {}
         self.most = most
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
+    def encode(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, encoded in one go and cut apart by their bytes."""
+        ids = self.encode("".join(pieces))
+        ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        cuts = 4 * (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
 
     def text(self, text: str) -> bytes:
         """Pieces after the first start with a space; each is encoded once and
         remembered. A text with a special string is encoded in one go."""
         if self.special and self.special.search(text):
-            return self.encode([text])[0]
+            return self.encode(text).tobytes()
         first, *others = PIECE_STARTS.split(text)
         known = self.known
         new = list({piece for piece in others if piece not in known})
         if len(known) + len(new) > self.most:
             known.clear()
             new = list(set(others))
-        known.update(zip(new, self.encode([" " + piece for piece in new])))
-        ids = b"".join([*self.encode([first]), *map(known.__getitem__, others)])
+        if new:
+            known.update(zip(new, self.encode_pieces([" " + piece for piece in new])))
+        ids = b"".join([self.encode(first).tobytes(), *map(known.__getitem__, others)])
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del known[piece]

@@ -37,7 +37,7 @@ PIECES = (
 class TextEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, vocabulary: str, most: int = 300_000):
+    def __init__(self, vocabulary: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)

@@ -2,10 +2,11 @@
 
 The network has hidden layers of 128, 64 and 32 units and a two-class output
 and is trained on cross-entropy. Its input vector concatenates the
-standardized statistics with one hashed encoding per text input (team 1,
-team 2, conference 1, conference 2), each sized by the vocabulary width rule.
-Standardization is a SQL stage of the same pipeline, so the saved pipeline
-carries its own fitted moments; vocabularies are saved beside it.
+standardized statistics with one encoding per text input (team 1, team 2,
+conference 1, conference 2). A text input comes as its id array from the saved
+vocabulary; each id that isn't padding is hashed, with its place, into the width
+that the vocabulary's size gives. Standardization is a SQL stage of the same
+pipeline, so the saved pipeline carries its own fitted moments.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.model.normalizer import MIN_STDDEV, complete
-
-TEXT_INPUTS = [
-    ("team_1", "team"),
-    ("team_2", "team"),
-    ("t1_conference", "conference"),
-    ("t2_conference", "conference"),
-]
+from courtside.model.vocabulary import CONFERENCE_WIDTH, PADDING_ID, TEAM_WIDTH
+
+# Id array columns: their vocabulary and their length.
+TEXT_INPUTS = {
+    "t1_team_ids": ("team", TEAM_WIDTH),
+    "t2_team_ids": ("team", TEAM_WIDTH),
+    "t1_conference_ids": ("conference", CONFERENCE_WIDTH),
+    "t2_conference_ids": ("conference", CONFERENCE_WIDTH),
+}
 HIDDEN_LAYERS = [128, 64, 32]
 # Probabilities are clipped to this margin when the loss is measured.
 LOSS_EPSILON = 1e-7
@@ -51,6 +54,16 @@ def standardize_stage(features: list[str], state: dict[str, tuple[float, float]]
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
+def text_id_stage() -> SQLTransformer:
+    """SQL stage with one text column per place of each id array; padding becomes NULL."""
+    exprs = [
+        f"CAST(NULLIF(GET(`{c}`, {i}), {PADDING_ID}) AS STRING) AS `_{c}_{i}`"
+        for c, (_, length) in TEXT_INPUTS.items()
+        for i in range(length)
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
+
+
 def build_pipeline(
     features: list[str],
     state: dict[str, tuple[float, float]],
@@ -58,15 +71,17 @@ def build_pipeline(
     config: TrainingConfig,
 ) -> Pipeline:
     hashers = [
-        FeatureHasher(inputCols=[c], outputCol=f"_h_{c}", numFeatures=int(widths[kind]))
-        for c, kind in TEXT_INPUTS
+        FeatureHasher(
+            inputCols=[f"_{c}_{i}" for i in range(length)], outputCol=f"_h_{c}", numFeatures=int(widths[kind])
+        )
+        for c, (kind, length) in TEXT_INPUTS.items()
     ]
     assembler = VectorAssembler(
-        inputCols=[f"_z{i}" for i in range(len(features))] + [f"_h_{c}" for c, _ in TEXT_INPUTS],
+        inputCols=[f"_z{i}" for i in range(len(features))] + [f"_h_{c}" for c in TEXT_INPUTS],
         outputCol="_features",
         handleInvalid="keep",
     )
-    width = len(features) + sum(int(widths[k]) for _, k in TEXT_INPUTS)
+    width = len(features) + sum(int(widths[kind]) for kind, _ in TEXT_INPUTS.values())
     mlp = MultilayerPerceptronClassifier(
         featuresCol="_features",
         labelCol="label",
@@ -78,7 +93,7 @@ def build_pipeline(
         predictionCol="_prediction",
         rawPredictionCol="_raw",
     )
-    stages = [standardize_stage(features, state), *hashers, assembler, mlp]
+    stages = [standardize_stage(features, state), text_id_stage(), *hashers, assembler, mlp]
     if config.calibrate:
         # A two-input logistic regression on the network's output activations
         # rescales its logit; a few passes over the training rows.

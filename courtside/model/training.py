@@ -9,6 +9,7 @@ test rows, metrics) is saved together in one folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.model import classifier, normalizer, vocabulary
-from courtside.operators.joins import bounded_broadcast
 from courtside.operators.sampling import random_split_column
 from courtside.plans import fs
 from courtside.sources.landing import spread
@@ -56,15 +56,20 @@ def latest_complete_run(spark: SparkSession, base: str) -> SavedModel | None:
     return None
 
 
-def fit_preprocessing(
-    stats: DataFrame, train_rows: DataFrame, features: list[str], sample_fraction: float = 0.1, seed: int = 105
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(vocabulary, moments, width profile) fitted once for training and scoring."""
-    vocab = vocabulary.build_vocabulary(stats)
-    widths = vocabulary.width_profile(vocab)
+def fit_moments(train_rows: DataFrame, features: list[str], sample_fraction: float = 0.1, seed: int = 105) -> DataFrame:
+    """Feature moments from a sample of the training rows, so test rows never inform them."""
     eligible = train_rows.where(normalizer.complete(features))
-    moments = normalizer.moments(eligible.sample(False, sample_fraction, seed), features)
-    return vocab, moments, widths
+    return normalizer.moments(eligible.sample(False, sample_fraction, seed), features)
+
+
+def save_vocabulary(stats: DataFrame, saved: SavedModel) -> None:
+    vocabulary.build_vocabulary(stats).write.parquet(saved.table("vocabulary"))
+
+
+def encoded(stats: DataFrame, saved: SavedModel) -> DataFrame:
+    """``stats`` with its texts as ids of the model's saved vocabulary. Training
+    and scoring both build their rows from this."""
+    return vocabulary.with_text_ids(stats, stats.sparkSession.read.parquet(saved.table("vocabulary")))
 
 
 def prepare(rows: DataFrame, features: list[str], label: str = "team_1_won") -> DataFrame:
@@ -75,24 +80,25 @@ def prepare(rows: DataFrame, features: list[str], label: str = "team_1_won") ->
 
 
 def train_and_save(
-    rows: DataFrame,
+    rows_from: Callable[[DataFrame], DataFrame],
     stats: DataFrame,
     features: list[str],
     saved: SavedModel,
     split: F.Column | None = None,
     config: classifier.TrainingConfig | None = None,
 ) -> DataFrame:
-    """Train on ``rows`` (with ``team_1_won``), save everything, reload the saved
-    pipeline and evaluate it on the test rows. Returns the one-row metrics.
+    """Train on what ``rows_from`` makes of the encoded ``stats`` (rows with
+    ``team_1_won``), save everything, reload the saved pipeline and evaluate it on
+    the test rows. Returns the one-row metrics.
 
     ``split`` decides train/test per row; by default 20% test at random, seed 105.
     """
-    spark = rows.sparkSession
+    spark = stats.sparkSession
     config = config or classifier.TrainingConfig()
     split = split if split is not None else random_split_column(0.2, config.seed)
-    text_cols = [c for c, _ in classifier.TEXT_INPUTS]
-    keep = [*text_cols, *features, "team_1_won"]
-    prepared = prepare(rows.withColumn("split", split).select(*keep, "split"), features)
+    save_vocabulary(stats, saved)
+    keep = [*classifier.TEXT_INPUTS, *features, "team_1_won"]
+    prepared = prepare(rows_from(encoded(stats, saved)).withColumn("split", split).select(*keep, "split"), features)
     prepared = cut_lineage(prepared)
     counts = {
         r["k"]: r["n"]
@@ -108,7 +114,8 @@ def train_and_save(
     train = spread(train).persist()  # every optimizer pass scans the training rows
     test = usable.where(F.col("split") == "test").drop("split", "usable")
 
-    vocab, moments, widths = fit_preprocessing(stats, train, features, seed=config.seed)
+    moments = fit_moments(train, features, seed=config.seed)
+    widths = vocabulary.width_profile(spark.read.parquet(saved.table("vocabulary")))
     state = normalizer.collect_moments(moments)
     width_map = {r["column_name"]: r["width"] for r in widths.collect()}
     for kind in ("team", "conference"):
@@ -119,7 +126,6 @@ def train_and_save(
     train.unpersist()
 
     model.write().save(saved.pipeline)
-    vocab.write.parquet(saved.table("vocabulary"))
     moments.write.parquet(saved.table("moments"))
     widths.write.parquet(saved.table("widths"))
     trained = classifier.win_probability(model, test, features)
@@ -148,37 +154,16 @@ def test_rows(spark: SparkSession, saved: SavedModel) -> DataFrame:
     return spark.read.parquet(saved.table("test_rows"))
 
 
-def model_ready(
-    rows: DataFrame, features: list[str], vocab: DataFrame, state: dict[str, tuple[float, float]]
-) -> DataFrame:
-    """Model input per row: id arrays for both teams and conferences, the
-    standardized feature array and a numeric label.
-
-    Names in a training row come from the dimension, so the id arrays are
-    computed once per vocabulary value (a table the size of the dimension's
-    distinct names) and joined in, instead of another pass over the rows.
-    """
-    ids = bounded_broadcast(vocabulary.vectorize_values(vocab.select("column_name", "value"), vocab))
-
-    def lookup(df: DataFrame, source: str, kind: str, out: str, width: int) -> DataFrame:
-        side = ids.where(F.col("column_name") == kind).select(
-            F.col("value").alias(f"_v_{out}"), F.col("ids").alias(out)
-        )
-        joined = df.join(side, df[source] == side[f"_v_{out}"], "left").drop(f"_v_{out}")
-        zeros = F.array_repeat(F.lit(0), width).cast("array<int>")
-        return joined.withColumn(out, F.coalesce(F.col(out), zeros))
-
-    df = lookup(rows, "team_1", "team", "team_1_vector", vocabulary.TEAM_WIDTH)
-    df = lookup(df, "team_2", "team", "team_2_vector", vocabulary.TEAM_WIDTH)
-    df = lookup(df, "t1_conference", "conference", "team_1_conference_vector", vocabulary.CONFERENCE_WIDTH)
-    df = lookup(df, "t2_conference", "conference", "team_2_conference_vector", vocabulary.CONFERENCE_WIDTH)
-    return df.select(
+def model_ready(rows: DataFrame, features: list[str], state: dict[str, tuple[float, float]]) -> DataFrame:
+    """Model input per row built from encoded statistics: id arrays for both teams
+    and conferences, the standardized feature array and a numeric label."""
+    return rows.select(
         "team_1",
         "team_2",
-        "team_1_vector",
-        "team_2_vector",
-        "team_1_conference_vector",
-        "team_2_conference_vector",
+        F.col("t1_team_ids").alias("team_1_vector"),
+        F.col("t2_team_ids").alias("team_2_vector"),
+        F.col("t1_conference_ids").alias("team_1_conference_vector"),
+        F.col("t2_conference_ids").alias("team_2_conference_vector"),
         normalizer.normalized_array(features, state).alias("normalized_stats"),
         F.col("team_1_won").cast("double").alias("label"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import split_words
+from courtside.operators.joins import bounded_broadcast
 from courtside.storage import cut_lineage
 
 PADDING_ID = 0
@@ -99,6 +100,24 @@ def vectorize_values(values: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return grouped.select("column_name", "value", padded.cast("array<int>").alias("ids"))
 
 
+def with_text_ids(stats: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``stats`` with ``team_ids`` and ``conference_ids``, the id arrays of both
+    text columns. A NULL text gives all zeros.
+
+    Names are encoded here, once per distinct value, so that whatever joins the
+    dimension afterwards brings them along.
+    """
+    for column, width in (("team", TEAM_WIDTH), ("conference", CONFERENCE_WIDTH)):
+        values = stats.select(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+        ids = vectorize_values(values.where(F.col("value").isNotNull()).distinct(), vocabulary)
+        side = bounded_broadcast(ids.select(F.col("value").alias(column), F.col("ids").alias(f"{column}_ids")))
+        none = F.array_repeat(F.lit(PADDING_ID), width)
+        stats = stats.join(side, column, "left").withColumn(
+            f"{column}_ids", F.coalesce(F.col(f"{column}_ids"), none)
+        )
+    return stats
+
+
 def training_text_values(training: DataFrame) -> DataFrame:
     """(column_name, value) for the distinct non-NULL names and conferences of a training set."""
     parts = [

@@ -107,20 +107,30 @@ FEATURE_INPUTS: list[str] = sorted(
 )
 
 
+# Id arrays of a team's name and conference, where the dimension carries them.
+TEXT_ID_COLUMNS = ["team_ids", "conference_ids"]
+
+
+def text_ids(stats: DataFrame) -> list[str]:
+    """The id arrays that ``stats`` carries; every feature set built from it keeps them."""
+    return [c for c in TEXT_ID_COLUMNS if c in stats.columns]
+
+
 def difference_rows(joined: DataFrame, leading: list[Column]) -> DataFrame:
-    """Leading columns, both conferences, then the 28 features."""
+    """Leading columns, both conferences, the 28 features, then any id arrays."""
     return joined.select(
         *leading,
         F.col("t1_conference"),
         F.col("t2_conference"),
         *comparison_features(),
+        *[side + c for side in ("t1_", "t2_") for c in TEXT_ID_COLUMNS if side + c in joined.columns],
     )
 
 
 def difference_training_set(games: DataFrame, stats: DataFrame) -> DataFrame:
     """Label, both teams and conferences and the 28 comparison features per game."""
     joined = join_both_sides(
-        games.select("team_1", "team_2", "team_1_won", "college_season"), stats, FEATURE_INPUTS
+        games.select("team_1", "team_2", "team_1_won", "college_season"), stats, [*FEATURE_INPUTS, *text_ids(stats)]
     )
     return difference_rows(joined, [F.col("team_1_won"), F.col("team_1"), F.col("team_2")])
 
@@ -128,7 +138,7 @@ def difference_training_set(games: DataFrame, stats: DataFrame) -> DataFrame:
 def difference_set_with_season(games: DataFrame, stats: DataFrame, extra: list[str] = ()) -> DataFrame:
     """The difference training set keeping each game's season (and ``extra`` game columns)."""
     cols = ["team_1", "team_2", "team_1_won", "college_season", *extra]
-    joined = join_both_sides(games.select(*cols), stats, FEATURE_INPUTS)
+    joined = join_both_sides(games.select(*cols), stats, [*FEATURE_INPUTS, *text_ids(stats)])
     return difference_rows(
         joined,
         [F.col("team_1_won"), F.col("team_1"), F.col("team_2"), F.col("college_season"), *[F.col(c) for c in extra]],
@@ -141,7 +151,7 @@ def matchup_features(requests: DataFrame, stats: DataFrame) -> DataFrame:
     Unknown names, a NULL season or a season without statistics give no rows.
     """
     joined = join_both_sides(
-        requests.select("request_id", "team_1", "team_2", "college_season"), stats, FEATURE_INPUTS
+        requests.select("request_id", "team_1", "team_2", "college_season"), stats, [*FEATURE_INPUTS, *text_ids(stats)]
     )
     return difference_rows(
         joined,
@@ -156,12 +166,12 @@ def single_matchup_candidates(stats: DataFrame, team_1: str, team_2: str, colleg
     one = prefixed(
         stats.where((F.col("team") == F.lit(team_1)) & (F.col("college_season") == F.lit(college_season))),
         "t1_",
-        ["team", "college_season", *FEATURE_INPUTS],
+        ["team", "college_season", *FEATURE_INPUTS, *text_ids(stats)],
     )
     two = prefixed(
         stats.where((F.col("team") == F.lit(team_2)) & (F.col("college_season") == F.lit(college_season))),
         "t2_",
-        ["team", "college_season", *FEATURE_INPUTS],
+        ["team", "college_season", *FEATURE_INPUTS, *text_ids(stats)],
     )
     joined = one.join(two, one["t1_college_season"] == two["t2_college_season"], "inner")
     return difference_rows(joined, [F.col("t1_team").alias("team_1"), F.col("t2_team").alias("team_2")])
@@ -195,7 +205,7 @@ def tournament_pair_features(latest_stats: DataFrame, college_season: int) -> Da
     seeded = latest_stats.where(
         (F.col("college_season") == F.lit(college_season)) & F.col("tournament_seed").isNotNull()
     ).withColumn("association", association_of(F.col("source_filename")))
-    cols = ["team", "college_season", "association", *FEATURE_INPUTS]
+    cols = ["team", "college_season", "association", *FEATURE_INPUTS, *text_ids(latest_stats)]
     one = prefixed(seeded, "t1_", cols)
     two = prefixed(seeded, "t2_", cols)
     joined = one.join(
@@ -233,7 +243,7 @@ def wide_training_set(games: DataFrame, stats: DataFrame, missing_seed: int = MI
     joined = join_both_sides(
         games.select("game_date", "team_1", "team_2", "team_1_won", "college_season"),
         stats,
-        WIDE_SIDE_COLUMNS,
+        [*WIDE_SIDE_COLUMNS, *text_ids(stats)],
     )
     mean = efg_mean(stats)
 
@@ -249,7 +259,13 @@ def wide_training_set(games: DataFrame, stats: DataFrame, missing_seed: int = MI
         return out
 
     return joined.select(
-        "game_date", "team_1", "team_2", "team_1_won", *side("t1_"), *side("t2_")
+        "game_date",
+        "team_1",
+        "team_2",
+        "team_1_won",
+        *side("t1_"),
+        *side("t2_"),
+        *[prefix + c for prefix in ("t1_", "t2_") for c in text_ids(stats)],
     )
 
 

@@ -8,6 +8,9 @@ state do so under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -349,9 +352,10 @@ def model_ready_dataset(spark: SparkSession, folder: str) -> DataFrame:
     twice from the landing tables.
     """
     stats = team_season_rows(spark, folder)
-    train = cut_lineage(difference_training_set(spark, folder))
+    encoded = vocabulary.with_text_ids(stats, vocabulary.build_vocabulary(stats))
+    train = cut_lineage(features.difference_training_set(game_rows(spark, folder), encoded))
     state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
-    return training.model_ready(train, FEATURE_COLUMNS, vocabulary.build_vocabulary(stats), state)
+    return training.model_ready(train, FEATURE_COLUMNS, state)
 
 
 # ------------------------------------------------------- training, scoring
@@ -385,9 +389,8 @@ def _model_base(spark: SparkSession, folder: str, kind: str) -> str:
 def train_difference_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the win classifier on the difference set; held-out loss and accuracy."""
     saved = training.new_run(_model_base(spark, folder, "difference_model"))
-    return training.train_and_save(
-        difference_training_set(spark, folder), team_season_rows(spark, folder), FEATURE_COLUMNS, saved
-    )
+    rows_from = partial(features.difference_training_set, game_rows(spark, folder))
+    return training.train_and_save(rows_from, team_season_rows(spark, folder), FEATURE_COLUMNS, saved)
 
 
 def trained_difference_model(spark: SparkSession, folder: str) -> training.SavedModel:
@@ -413,23 +416,26 @@ def fit_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 def train_wide_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the same classifier on the 42-statistic side-by-side set."""
     saved = training.new_run(_model_base(spark, folder, "wide_model"))
-    return training.train_and_save(
-        wide_training_set(spark, folder), team_season_rows(spark, folder), WIDE_FEATURES, saved
-    )
+    rows_from = partial(features.wide_training_set, game_rows(spark, folder))
+    return training.train_and_save(rows_from, team_season_rows(spark, folder), WIDE_FEATURES, saved)
 
 
 def season_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Train on seasons 2013-2024 and evaluate on 2025 games."""
-    saved = training.new_run(_model_base(spark, folder, "season_holdout_model"))
-    rows = features.difference_set_with_season(game_rows(spark, folder), latest_team_stats(spark, folder))
-    rows = rows.where(F.col("college_season").between(2013, 2025))
-    split = F.when(F.col("college_season") == 2025, "test").otherwise("train")
+    return train_before_season(spark, folder, training.new_run(_model_base(spark, folder, "season_holdout_model")), 2025)
+
+
+def train_before_season(
+    spark: SparkSession, folder: str, saved: training.SavedModel, college_season: int
+) -> DataFrame:
+    """Train on the games from 2013 until a season and evaluate on that season's."""
+    played = game_rows(spark, folder).where(F.col("college_season").between(2013, college_season))
     return training.train_and_save(
-        rows.withColumn("_split", split).drop("college_season"),
-        team_season_rows(spark, folder),
+        partial(features.difference_set_with_season, played),
+        latest_team_stats(spark, folder),
         FEATURE_COLUMNS,
         saved,
-        split=F.col("_split"),
+        split=F.when(F.col("college_season") == college_season, "test").otherwise("train"),
     )
 
 
@@ -456,29 +462,41 @@ def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _scored(spark: SparkSession, folder: str, rows: DataFrame, leading: list[str]) -> DataFrame:
+def _scored(
+    spark: SparkSession,
+    folder: str,
+    rows_from: Callable[[DataFrame], DataFrame],
+    stats: DataFrame,
+    leading: list[str],
+) -> DataFrame:
+    """Predictions for what ``rows_from`` makes of the statistics, encoded as the model's training rows were."""
     saved = trained_difference_model(spark, folder)
+    rows = rows_from(training.encoded(stats, saved))
     scored = pick_winner(win_probability(training.load_pipeline(saved), rows, FEATURE_COLUMNS))
     return scored.select(*leading, "probability", "predicted_winner", "confidence")
 
 
 def predict_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Win probability, predicted winner and confidence for every request."""
-    return _scored(spark, folder, matchup_features(spark, folder), ["request_id", "team_1", "team_2"])
+    rows_from = partial(features.matchup_features, matchup_requests(spark, folder))
+    return _scored(spark, folder, rows_from, team_season_rows(spark, folder), ["request_id", "team_1", "team_2"])
 
 
 def tournament_pair_predictions(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
     """Predictions for every ordered seeded pairing within an association."""
-    return _scored(
-        spark, folder, tournament_pair_features(spark, folder, college_season), ["team_1", "team_2", "college_season"]
-    )
+    rows_from = partial(features.tournament_pair_features, college_season=college_season)
+    return _scored(spark, folder, rows_from, latest_team_stats(spark, folder), ["team_1", "team_2", "college_season"])
 
 
 def single_matchup_features(
     spark: SparkSession, folder: str, team_1: str, team_2: str, college_season: int
 ) -> DataFrame:
     """Features of one named pairing; fails unless exactly one row matches."""
-    rows = features.single_matchup_candidates(team_season_rows(spark, folder), team_1, team_2, college_season)
+    return _named_pairing(team_season_rows(spark, folder), team_1, team_2, college_season)
+
+
+def _named_pairing(stats: DataFrame, team_1: str, team_2: str, college_season: int) -> DataFrame:
+    rows = features.single_matchup_candidates(stats, team_1, team_2, college_season)
     return features.require_single_row(rows, f"{team_1!r} vs {team_2!r} in {college_season}")
 
 
@@ -486,17 +504,19 @@ def single_matchup_prediction(
     spark: SparkSession, folder: str, team_1: str, team_2: str, college_season: int
 ) -> DataFrame:
     """Winner and confidence for one named pairing; fails unless exactly one row matches."""
-    rows = single_matchup_features(spark, folder, team_1, team_2, college_season)
-    return _scored(spark, folder, rows, ["team_1", "team_2"])
+    rows_from = partial(_named_pairing, team_1=team_1, team_2=team_2, college_season=college_season)
+    return _scored(spark, folder, rows_from, team_season_rows(spark, folder), ["team_1", "team_2"])
 
 
 def assemble_feature_vector(spark: SparkSession, folder: str) -> DataFrame:
-    """Model input vectors: standardized statistics then one hashed encoding
-    per text input, as the saved pipeline assembles them."""
+    """Model input vectors: standardized statistics, then one encoding per text
+    input, as the saved pipeline assembles them."""
     saved = trained_difference_model(spark, folder)
     model = training.load_pipeline(saved)
-    rows = difference_training_set(spark, folder).where(normalizer.complete(FEATURE_COLUMNS))
-    prepared = rows
+    stats = training.encoded(team_season_rows(spark, folder), saved)
+    prepared = features.difference_training_set(game_rows(spark, folder), stats).where(
+        normalizer.complete(FEATURE_COLUMNS)
+    )
     for stage in model.stages:
         prepared = stage.transform(prepared)
         if "_features" in prepared.columns:
@@ -597,7 +617,7 @@ def stream_matchup_predictions(spark: SparkSession, folder: str) -> DataFrame:
     q = prediction_streams.start_prediction_stream(
         spark,
         landing_path(folder, "matchup_requests"),
-        team_season_rows(spark, folder),
+        training.encoded(team_season_rows(spark, folder), saved),
         training.load_pipeline(saved),
         f"{root}/predictions",
         f"{root}/checkpoint",

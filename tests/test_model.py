@@ -112,13 +112,14 @@ def test_assembled_vectors_follow_the_width_profile(spark, difference_metrics):
     width = 28 + 2 * widths["team"] + 2 * widths["conference"]
     rows = q.assemble_feature_vector(spark, path).limit(50).collect()
     assert rows and all(len(r.features) == width for r in rows)
-    assert all(sum(1 for v in r.features[28:] if v != 0) == 4 for r in rows)
+    # Every name has one to four words and every conference one.
+    assert all(4 <= sum(r.features[28:]) <= 10 for r in rows)
 
     # One made-up row with every feature at 1.0 goes through the saved stages.
     cols = ", ".join(f"{f} double" for f in FEATURE_COLUMNS)
     one = spark.createDataFrame(
-        [("Oak", "Elm", "AAAAA", "BBBBB", *[1.0] * 28)],
-        f"team_1 string, team_2 string, t1_conference string, t2_conference string, {cols}",
+        [([2, 0, 0, 0], [1, 1, 0, 0], [2], [0], *[1.0] * 28)],
+        f"t1_team_ids array<int>, t2_team_ids array<int>, t1_conference_ids array<int>, t2_conference_ids array<int>, {cols}",
     )
     model = training.load_pipeline(saved)
     prepared = one
@@ -130,3 +131,17 @@ def test_assembled_vectors_follow_the_width_profile(spark, difference_metrics):
     for i, f in enumerate(FEATURE_COLUMNS):
         mean, var = moments[f]
         assert math.isclose(vec[i], (1.0 - mean) / max(math.sqrt(var), 1e-7), rel_tol=1e-9, abs_tol=1e-9)
+    assert sum(vec[28:]) == 4  # ids that aren't padding
+
+
+def test_inputs_follow_the_saved_vocabulary(spark, difference_metrics, scratch_dir):
+    from courtside.model import training
+
+    stats = q.team_season_rows(spark, data_dir(FOLDER))
+    saved = q.trained_difference_model(spark, data_dir(FOLDER))
+    other = training.SavedModel(scratch_dir)
+    vocab = spark.read.parquet(saved.table("vocabulary"))
+    vocab.withColumn("id", F.col("id") + 1).write.parquet(other.table("vocabulary"))
+    ids = training.encoded(stats, saved).select(F.col("conference_ids")[0].alias("id")).agg(F.min("id")).first()[0]
+    moved = training.encoded(stats, other).select(F.col("conference_ids")[0].alias("id")).agg(F.min("id")).first()[0]
+    assert (ids, moved) == (2, 3)

@@ -86,19 +86,23 @@ def train_and_save(
     saved: SavedModel,
     split: F.Column | None = None,
     config: classifier.TrainingConfig | None = None,
+    rival_features: list[str] = (),
 ) -> DataFrame:
     """Train on what ``rows_from`` makes of the encoded ``stats`` (rows with
     ``team_1_won``), save everything, reload the saved pipeline and evaluate it on
     the test rows. Returns the one-row metrics.
 
     ``split`` decides train/test per row; by default 20% test at random, seed 105.
+    Rows must have all ``rival_features`` too, which stay with the test rows, so
+    that a model of those can be measured on the same rows.
     """
     spark = stats.sparkSession
     config = config or classifier.TrainingConfig()
     split = split if split is not None else random_split_column(0.2, config.seed)
     save_vocabulary(stats, saved)
-    keep = [*classifier.TEXT_INPUTS, *features, "team_1_won"]
-    prepared = prepare(rows_from(encoded(stats, saved)).withColumn("split", split).select(*keep, "split"), features)
+    numbers = [*features, *rival_features]
+    keep = [*classifier.TEXT_INPUTS, *numbers, "team_1_won"]
+    prepared = prepare(rows_from(encoded(stats, saved)).withColumn("split", split).select(*keep, "split"), numbers)
     prepared = cut_lineage(prepared)
     counts = {
         r["k"]: r["n"]

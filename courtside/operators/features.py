@@ -245,6 +245,18 @@ def wide_training_set(games: DataFrame, stats: DataFrame, missing_seed: int = MI
         stats,
         [*WIDE_SIDE_COLUMNS, *text_ids(stats)],
     )
+    return joined.select(
+        "game_date",
+        "team_1",
+        "team_2",
+        "team_1_won",
+        *wide_columns(stats, missing_seed),
+        *[prefix + c for prefix in ("t1_", "t2_") for c in text_ids(stats)],
+    )
+
+
+def wide_columns(stats: DataFrame, missing_seed: int = MISSING_SEED) -> list[Column]:
+    """Both sides' statistics with their gaps filled."""
     mean = efg_mean(stats)
 
     def side(prefix: str) -> list[Column]:
@@ -258,17 +270,32 @@ def wide_training_set(games: DataFrame, stats: DataFrame, missing_seed: int = MI
             out.append(v.alias(prefix + c))
         return out
 
-    return joined.select(
-        "game_date",
-        "team_1",
-        "team_2",
-        "team_1_won",
-        *side("t1_"),
-        *side("t2_"),
+    return side("t1_") + side("t2_")
+
+
+def both_feature_sets(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """``games`` with the comparison features and both sides' filled statistics."""
+    needed = [*FEATURE_INPUTS, *WIDE_SIDE_COLUMNS, *text_ids(stats)]
+    return join_both_sides(games, stats, needed).select(
+        *games.columns,
+        *comparison_features(),
+        *wide_columns(stats),
         *[prefix + c for prefix in ("t1_", "t2_") for c in text_ids(stats)],
     )
 
 
+def pregame_features(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """Comparison features of ``games`` (team_1, team_2, college_season, game_date) from
+    statistics that also have a ``game_date``, the day they were known on."""
+    joined = games
+    for n in "12":
+        side = prefixed(stats, f"t{n}_")
+        same_team = (F.col(f"team_{n}") == F.col(f"t{n}_team")) & (F.col("college_season") == F.col(f"t{n}_college_season"))
+        joined = joined.join(side, same_team & (F.col("game_date") == F.col(f"t{n}_game_date")))
+    times = [F.col(f"t{n}_file_modified_at").alias(f"statistics_{n}_at") for n in "12"]
+    return difference_rows(joined, [*[F.col(c) for c in games.columns], *times])
+
+
 __all__ = [
     "DIFFERENCE_KEY_COLUMNS",
     "FEATURE_INPUTS",

@@ -248,6 +248,11 @@ def keyed_split(
 ) -> DataFrame:
     """Train/test label per distinct game from an MD5 hash of its identity, so
     the split is the same on every run and under any partitioning."""
+    return distinct_games.select(*GAME_KEY, keyed_split_column(test_bound, seed).alias("split"))
+
+
+def keyed_split_column(test_bound: int = TEST_HASH_BOUND, seed: int = 105) -> Column:
+    """``test`` or ``train`` from the columns that identify a distinct game."""
     key = F.concat_ws(
         "|",
         F.date_format("game_date", "yyyy-MM-dd"),
@@ -258,10 +263,7 @@ def keyed_split(
     )
     digest = F.md5(F.concat(F.lit(f"{seed}|split|"), key))
     h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return distinct_games.select(
-        *GAME_KEY,
-        F.when(h < test_bound, "test").otherwise("train").alias("split"),
-    )
+    return F.when(h < test_bound, "test").otherwise("train")
 
 
 __all__ = [

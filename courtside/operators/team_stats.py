@@ -189,9 +189,10 @@ LATEST_SNAPSHOT_COLUMNS = [
 ]
 
 
-def latest_team_stats(rows_with_lineage: DataFrame) -> DataFrame:
+def latest_team_stats(rows_with_lineage: DataFrame, also_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (team, college_season): the row of the newest file (ties by
     the greatest file name, then the later line). NULL keys are left out.
+    ``also_by`` columns join the key.
 
     ``max`` over a struct ordered by (file time, file name, line) is an
     ordinary aggregate, so it combines map-side and a hot key never gathers
@@ -199,7 +200,7 @@ def latest_team_stats(rows_with_lineage: DataFrame) -> DataFrame:
     """
     payload = [c for c in LATEST_SNAPSHOT_COLUMNS if c not in ("team", "college_season")]
     keyed = rows_with_lineage.where(F.col("team").isNotNull() & F.col("college_season").isNotNull())
-    best = keyed.groupBy("team", "college_season").agg(
+    best = keyed.groupBy("team", "college_season", *also_by).agg(
         F.max(
             F.struct(
                 F.col("file_modified_at").alias("_t"),
@@ -209,7 +210,15 @@ def latest_team_stats(rows_with_lineage: DataFrame) -> DataFrame:
             )
         ).alias("_best")
     )
-    return best.select("team", "college_season", *[F.col(f"_best.{c}").alias(c) for c in payload])
+    return best.select("team", "college_season", *also_by, *[F.col(f"_best.{c}").alias(c) for c in payload])
+
+
+def team_stats_before(rows_with_lineage: DataFrame, sides: DataFrame) -> DataFrame:
+    """The newest statistics delivered before each (team, college_season, game_date)
+    of ``sides``, from 00:00 UTC of that day back."""
+    midnight = F.unix_date("game_date") * F.lit(86_400_000_000)
+    known = rows_with_lineage.join(sides.distinct(), ["team", "college_season"])
+    return latest_team_stats(known.where(F.unix_micros("file_modified_at") < midnight), ("game_date",))
 
 
 def snapshot_changes(rows_with_lineage: DataFrame) -> DataFrame:

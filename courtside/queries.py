@@ -9,7 +9,7 @@ state do so under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from courtside.columns import FEATURE_COLUMNS, WIDE_NUMERIC_SIDE_COLUMNS
 from courtside.functions import ascii_punctuation_stripped
-from courtside.model import normalizer, training, vocabulary
+from courtside.model import normalizer, ratings, training, vocabulary
 from courtside.model.classifier import pick_winner, win_probability
-from courtside.operators import features, games, matching, profiles, records, sampling, team_stats
+from courtside.operators import features, games, matching, profiles, records, sampling, team_stats, tournament
 from courtside.plans import jobs, snapshots
 from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
@@ -257,6 +257,11 @@ def conference_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def opponent_adjusted_conference_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conference and season: a rating in points that allows for the strength of opponents."""
+    return ratings.opponent_adjusted_ratings(distinct_games(spark, folder), latest_team_stats(spark, folder))
+
+
 def unmatched_game_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Result names without a statistics row for their season."""
     return matching.unmatched_game_teams(game_rows(spark, folder), team_season_rows(spark, folder))
@@ -488,6 +493,95 @@ def tournament_pair_predictions(spark: SparkSession, folder: str, college_season
     return _scored(spark, folder, rows_from, latest_team_stats(spark, folder), ["team_1", "team_2", "college_season"])
 
 
+def tournament_bracket_forecast(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Every game of each association's knockout, played with the model's picks."""
+    saved = trained_difference_model(spark, folder)
+    model = training.load_pipeline(saved)
+    latest = cut_lineage(latest_team_stats(spark, folder).where(F.col("college_season") == college_season))
+    stats = cut_lineage(training.encoded(latest, saved))
+
+    def chances(pairs: DataFrame) -> DataFrame:
+        game = pairs.withColumn("college_season", F.lit(college_season))
+        rows = features.difference_set_with_season(
+            game.withColumn("team_1_won", F.lit(None).cast("boolean")), stats, ["association", "slot"]
+        )
+        return win_probability(model, rows, FEATURE_COLUMNS)
+
+    return tournament.play_knockout(tournament.entrants(latest, college_season), chances)
+
+
+def pregame_prediction_backtest(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Each game of a season, predicted from what was delivered before its day by a
+    model of the earlier seasons."""
+    base = _model_base(spark, folder, f"model_before_{college_season}")
+    saved = training.latest_complete_run(spark, base)
+    if saved is None:
+        saved = training.new_run(base)
+        train_before_season(spark, folder, saved, college_season)
+    played = distinct_games(spark, folder).where(F.col("college_season") == college_season)
+    played = cut_lineage(
+        played.select(
+            "game_date", F.col("team_a").alias("team_1"), "score_a", F.col("team_b").alias("team_2"), "score_b", "college_season"
+        )
+    )
+    sides = played.select(F.explode(F.array("team_1", "team_2")).alias("team"), "college_season", "game_date")
+    known = team_stats.team_stats_before(team_season_rows(spark, folder, lineage=True), sides)
+    rows = features.pregame_features(played, training.encoded(known, saved))
+    scored = pick_winner(win_probability(training.load_pipeline(saved), rows, FEATURE_COLUMNS))
+    return scored.select(
+        "game_date",
+        F.col("team_1").alias("team_a"),
+        "score_a",
+        F.col("team_2").alias("team_b"),
+        "score_b",
+        F.col("statistics_1_at").alias("statistics_a_at"),
+        F.col("statistics_2_at").alias("statistics_b_at"),
+        "probability",
+        "predicted_winner",
+    )
+
+
+def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss and accuracy of the difference and the side-by-side model on the same held-out games."""
+    played = distinct_games(spark, folder).select(
+        F.col("team_a").alias("team_1"),
+        F.col("team_b").alias("team_2"),
+        (F.col("score_a") > F.col("score_b")).alias("team_1_won"),
+        "college_season",
+        games.keyed_split_column().alias("side"),
+    )
+    latest = cut_lineage(latest_team_stats(spark, folder))
+    rows_from = partial(features.both_feature_sets, cut_lineage(played))
+    measured, saved = [], []
+    for kind, own, rival in (
+        ("compared_difference_model", FEATURE_COLUMNS, WIDE_FEATURES),
+        ("compared_wide_model", WIDE_FEATURES, FEATURE_COLUMNS),
+    ):
+        saved.append(training.new_run(_model_base(spark, folder, kind)))
+        measured.append(
+            training.train_and_save(rows_from, latest, own, saved[-1], split=F.col("side"), rival_features=rival)
+        )
+    test = training.test_rows(spark, saved[0])
+    wide = win_probability(training.load_pipeline(saved[1]), test, WIDE_FEATURES)
+    difference_right = (F.col("trained_probability") > 0.5) == F.col("team_1_won")
+    wide_right = (F.col("probability") > 0.5) == F.col("team_1_won")
+    apart = wide.agg(
+        F.count_if(difference_right & ~wide_right).alias("only_difference_right"),
+        F.count_if(wide_right & ~difference_right).alias("only_wide_right"),
+    )
+    difference = measured[0].select(
+        F.col("train_rows").alias("train_games"),
+        F.col("test_rows").alias("test_games"),
+        F.col("skipped_rows").alias("skipped_games"),
+        F.col("test_loss").alias("difference_loss"),
+        F.col("test_accuracy").alias("difference_accuracy"),
+    )
+    side_by_side = measured[1].select(
+        F.col("test_loss").alias("wide_loss"), F.col("test_accuracy").alias("wide_accuracy")
+    )
+    return difference.join(side_by_side, F.lit(True)).join(apart, F.lit(True))  # one row each
+
+
 def single_matchup_features(
     spark: SparkSession, folder: str, team_1: str, team_2: str, college_season: int
 ) -> DataFrame:
@@ -543,6 +637,37 @@ def game_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.game_results_job(game_lines(spark, folder), path=_table_path(spark, "games"))
 
 
+def game_name_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the games with repaired team names, which the training sets can read like the game table."""
+    return jobs.repaired_games_job(
+        game_rows(spark, folder),
+        team_name_repair_candidates(spark, folder),
+        jobs.GAMES_TABLE + "_repaired",
+        _table_path(spark, "games_repaired"),
+    )
+
+
+def prediction_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean both sources once, train from the written tables and score all requests;
+    the rows of every table written."""
+    stats, played = team_stats_job(spark, folder), game_results_job(spark, folder)
+    saved = training.new_run(_job_state(spark, folder, "refreshed_model"))
+    rows_from = partial(features.difference_training_set, played)
+    training.train_and_save(rows_from, stats, FEATURE_COLUMNS, saved)
+    requested = features.matchup_features(matchup_requests(spark, folder), training.encoded(stats, saved))
+    scored = pick_winner(win_probability(training.load_pipeline(saved), requested, FEATURE_COLUMNS))
+    written = {"team_stats": stats, "game_results": played}
+    for name, rows in {
+        "training_set": rows_from(stats),
+        "vocabulary": spark.read.parquet(saved.table("vocabulary")),
+        "matchup_predictions": scored.select(*prediction_streams.PREDICTION_COLUMNS),
+    }.items():
+        overwrite_table(rows, f"courtside.{name}", _table_path(spark, name))
+        written[name] = spark.table(f"courtside.{name}")
+    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def validated_team_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine unsound statistics lines; load the rest. Returns the quarantine."""
     return jobs.validated_team_stats_job(

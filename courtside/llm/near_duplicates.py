@@ -20,9 +20,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from courtside.operators.components import connected_components
+from courtside.llm.lines import bucket_counts, rarest_first
 from courtside.llm.tables import read_table
 from courtside.llm.words import WORD, split_words
 from courtside.operators.joins import bounded_broadcast
@@ -89,6 +90,18 @@ def signature(words: pd.Series) -> pd.Series:
     return pd.Series([bag_minhash(*runs_of_words(w), BANDS * BAND_PLACES) for w in words])
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def numbered_runs(words: pd.Series) -> pd.Series:
+    """A key for every run of words; the second of equal runs has another key than the first."""
+
+    def keys(w: np.ndarray) -> np.ndarray:
+        runs, counts = runs_of_words(w)
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return mix(np.repeat(runs, counts) + number.astype(np.uint64)).view(np.int64)
+
+    return pd.Series([keys(w) for w in words])
+
+
 @lru_cache(maxsize=64)
 def run_counts(text: str) -> Counter:
     words = WORD.findall(text.lower())
@@ -121,9 +134,50 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return sides.where(similarity("text_a", "text_b") >= threshold).select("a", "b")
 
 
-def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, small_bucket: int = 16, hub_rounds: int = 3
-) -> DataFrame:
+def pairs_between_classes(placed: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Every pair (a, b) of texts of different classes that may overlap enough.
+
+    ``placed`` has (band, text_id, component). A band within one class has nothing
+    to add. In the others, two texts that overlap enough share one of their rarest
+    runs, and what follows the first run they share is long enough in both. Per run,
+    the members of its most frequent class meet only those of other classes.
+    """
+    mixed = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other"))
+    open_texts = cut_lineage(
+        placed.join(mixed.where("one <> other"), "band").select(F.col("text_id").alias("doc_id"), "component").distinct()
+    )
+    runs = cut_lineage(
+        bodies.join(bounded_broadcast(open_texts), "doc_id").select(
+            F.col("doc_id").alias("text_id"), "component", numbered_runs(hashed_words(F.col("text"))).alias("runs")
+        )
+    )
+    counts = bucket_counts(runs.select(F.explode("runs").alias("run")))
+    size = F.size("runs")
+    # Rounding may only make the prefix longer.
+    prefix = F.slice(rarest_first(F.col("runs"), counts), F.lit(1), F.floor(size * (1 - threshold) + 1e-6).cast("int") + 1)
+    rare = cut_lineage(
+        runs.select("text_id", "component", size.alias("size"), F.posexplode(prefix).alias("at", "run"))
+    )
+    classes = rare.groupBy("run", "component").agg(F.count("*").alias("members"))
+    main = (
+        classes.groupBy("run")
+        .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select("run", "main")
+    )
+    shared = cut_lineage(rare.join(main, "run"))
+    one, other = shared.where("component <> main").alias("one"), shared.alias("other")
+    most = F.least(F.col("one.size") - F.col("one.at"), F.col("other.size") - F.col("other.at"))
+    return one.join(
+        other,
+        (F.col("one.run") == F.col("other.run"))
+        & (F.col("one.component") != F.col("other.component"))
+        & ((F.col("other.component") == F.col("other.main")) | (F.col("one.text_id") < F.col("other.text_id")))
+        & (most * (1 + threshold) + 1e-6 >= (F.col("one.size") + F.col("other.size")) * threshold),
+    ).select(F.col("one.text_id").alias("a"), F.col("other.text_id").alias("b"))
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, small_bucket: int = 16) -> DataFrame:
     """(doc_id, class_id) for every row of ``docs`` (doc_id, text).
 
     A class is a connected component of links; its id is its least doc_id. Texts
@@ -133,9 +187,9 @@ def near_duplicate_classes(
     in none (null).
 
     All pairs of a bucket of up to ``small_bucket`` texts are compared. In a
-    larger one every text meets the family's most central text, then in further
-    rounds other members, as long as it belongs to another class than they do.
-    So the work grows with the texts, not with the square of a family.
+    larger one every text meets the family's most central text, which joins most of
+    a family at a cost that grows with its texts. Texts that are still in different
+    classes are joined on their rarest runs, which misses no link between classes.
     """
     words = hashed_words(F.col("text"))
     signed = cut_lineage(
@@ -175,7 +229,7 @@ def near_duplicate_classes(
     hubs = (
         large.join(central, "text_id")
         .groupBy("band")
-        .agg(F.max_by("text_id", F.struct("weight", -F.col("text_id"))).alias("b"))
+        .agg(F.min_by("text_id", F.struct(-F.col("weight"), "text_id")).alias("b"))
     )
     pairs = (
         small.join(small.withColumnRenamed("a", "b"), "band")
@@ -185,24 +239,21 @@ def near_duplicate_classes(
     )
     links = cut_lineage(linked(pairs, bodies, threshold))
     classes = connected_components(links)
-    for number in range(1, hub_rounds):
-        placed = large.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-            "band", "text_id", F.coalesce("component", "text_id").alias("component")
-        )
-        hubs = placed.groupBy("band").agg(
-            F.min_by(
-                F.struct(F.col("text_id").alias("b"), F.col("component").alias("other")),
-                F.xxhash64("text_id", F.lit(number)),
-            ).alias("hub")
-        )
-        pairs = placed.join(hubs, "band").where("component <> hub.other").select(F.col("text_id").alias("a"), "hub.b")
-        new = cut_lineage(linked(pairs, bodies, threshold))
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
-        classes = connected_components(links)
-    return members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
-        "doc_id", F.coalesce("component", "text_id").alias("class_id")
+    placed = large.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "band", "text_id", F.coalesce("component", "text_id").alias("component")
+    )
+    # What the last step finds joins whole classes, so only their ids are linked.
+    new = linked(pairs_between_classes(placed, bodies, threshold), bodies, threshold)
+    component = classes.withColumnRenamed("component", "class")
+    for side in ("a", "b"):
+        new = new.join(component.select(F.col("node").alias(side), F.col("class").alias(f"class_{side}")), side, "left")
+    between = new.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).distinct()
+    merged = connected_components(between).select(F.col("node").alias("class_id"), F.col("component").alias("merged"))
+    return (
+        members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
+        .select("doc_id", F.coalesce("component", "text_id").alias("class_id"))
+        .join(bounded_broadcast(merged), "class_id", "left")
+        .select("doc_id", F.coalesce("merged", "class_id").alias("class_id"))
     )
 
 

@@ -51,6 +51,19 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == expected_classes(docs)
 
 
+def test_finds_the_pairs_within_a_large_family_of_one_template(spark):
+    rng = random.Random(9)
+    template, texts = text(rng, 300), []
+    for _ in range(80):  # alike at 0.75 through the template, in pairs at 0.81
+        common = text(rng, 16)
+        texts += [f"{template} {common} {text(rng, 34)}" for _ in range(2)]
+    docs = list(enumerate(texts))
+    expected = expected_classes(docs)
+    assert len(set(expected.values())) == 80
+    found = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == expected
+
+
 def test_repeated_rows_repeated_ids_and_null_ids(spark):
     rng = random.Random(6)
     one, other = text(rng, 100), text(rng, 100)

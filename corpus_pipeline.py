@@ -35,22 +35,40 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group, once; rows without an id stay."""
-    classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
-    special = cut_lineage(ids.where("doc_id <> class_id or rows > 1"))
-    repeated = special.where("doc_id = class_id").select("doc_id")
-    once = docs.join(bounded_broadcast(special.select("doc_id")), "doc_id", "left_anti")
-    again = docs.join(bounded_broadcast(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """The document with the least id of each group, once; rows without an id stay.
+
+    Different texts that share an id are documents of their own.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    keyed = docs.withColumn("key", key)
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    keys = classes.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
+    special = cut_lineage(keys.where("key <> class_id or rows > 1"))
+    repeated = special.where("key = class_id").select("key")
+    once = keyed.join(bounded_broadcast(special.select("key")), "key", "left_anti")
+    again = keyed.join(bounded_broadcast(repeated), "key", "left_semi").dropDuplicates(["key"])
     return once.unionByName(again).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as many times as the mix takes it."""
-    copies = cut_lineage(mixing.source_mix(docs).where("copies > 0").select("doc_id", "copies"))
-    taken = docs.join(bounded_broadcast(copies), "doc_id")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return taken.withColumn("time", times).select(docs.columns)
+    """Each document as many times as the mix takes it.
+
+    Rows are told apart by all their columns, as ids may be missing or shared.
+    Equal rows are taken together, as often as the mix takes all of them.
+    """
+    values = [*docs.columns, *[F.isnull(c) for c in docs.columns]]  # hashes pass over nulls
+    key = F.struct(F.xxhash64(*values).alias("key_1"), F.xxhash64(F.lit(1), *values).alias("key_2"))
+    keyed = docs.withColumn("key", key)
+    copies = cut_lineage(
+        mixing.source_mix(keyed.select(F.col("key").alias("doc_id"), "source", "text"))
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+        .where("copies > 0")
+    )
+    single = keyed.join(bounded_broadcast(copies.where("rows = 1")), "key")
+    equal = keyed.join(bounded_broadcast(copies.where("rows > 1")), "key").dropDuplicates(["key"])
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return single.unionByName(equal).withColumn("time", times).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The whole corpus pipeline over a small folder that the test writes."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from tests.llm.texts import edited, text, write_table
@@ -43,6 +44,27 @@ def test_every_stage_takes_effect(spark, scratch_dir):
     assert {r.doc_id for r in kept["source mix"]} <= left
 
 
+def test_texts_that_share_an_id_are_told_apart(spark, scratch_dir):
+    rng = random.Random(12)
+    one, other = text(rng, 100), text(rng, 100)
+    rows = [(1, one), (7, edited(rng, one, 1)), (7, other), (7, other), (None, one)]
+    docs = spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], DOCUMENTS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(1, one), (7, other), (None, one)])
+
+
+def test_mix_takes_rows_with_missing_and_shared_ids(spark, scratch_dir):
+    rng = random.Random(13)
+    rows = [(None if i % 2 else 5, text(rng, rng.randint(50, 60))) for i in range(60)]
+    rows += [(None, rows[1][1])] * 3
+    docs = spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], DOCUMENTS)
+    taken = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, docs, scratch_dir).collect())
+    given = Counter(rows)
+    assert taken.keys() <= given.keys() and all(n <= 2 * given[row] for row, n in taken.items())
+    words = lambda found: sum(n * len(t.split()) for (_, t), n in found.items())
+    assert abs(words(taken) - 1.5 * words(given)) <= 60
+
+
 def test_run_packs_the_result(spark, scratch_dir):
     docs, labels = corpus()
     write_table(spark, scratch_dir, "documents", docs, DOCUMENTS)

@@ -22,7 +22,8 @@ def labelled(n, seed):
 def test_held_out_texts(spark):
     schema = "doc_id long, text string, toxic int"
     known = labelled(600, 1) + [(1000, None, 0), (1001, "", 0), (1002, "no label", None), (1003, "x" * 50_000, 0)]
-    score = toxicity_score(spark.createDataFrame(known, schema))
+    rows = spark.createDataFrame(known, schema)
+    score = toxicity_score(rows, rows)
     new = spark.createDataFrame(labelled(400, 2), schema).select("toxic", score("text").alias("score")).collect()
     right = sum((r.score >= 0.3) == (r.toxic == 1) for r in new)
     assert right >= 0.97 * len(new) and all(0 <= r.score <= 1 for r in new)
@@ -31,7 +32,8 @@ def test_held_out_texts(spark):
 
 
 def test_without_labels(spark):
-    score = toxicity_score(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    score = toxicity_score(none, none)
     assert spark.createDataFrame([("a",)], "text string").select(score("text")).first()[0] < 0.01
 
 

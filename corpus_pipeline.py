@@ -22,7 +22,7 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the threshold of toxicity."""
-    score = toxicity.toxicity_score(toxicity.learning_rows(docs, read_table(spark, folder, "labels")))
+    score = toxicity.toxicity_score(docs, toxicity.learning_labels(read_table(spark, folder, "labels")))
     return docs.where(score("text") < TOXIC_FROM)
 
 

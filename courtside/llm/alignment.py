@@ -17,6 +17,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 from operator import itemgetter
 
@@ -32,7 +33,9 @@ from courtside.storage import cut_lineage
 
 # A space after another character than a space and before a letter or digit.
 CUTS = re.compile(r"(?<=[^ ]) (?=[^\W_])")
-ALIGNED = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: array<long>>"
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
+# Results are larger than their texts, so they leave a task in small batches.
+BATCH_ROWS = 500
 # A link holds the id of the one vocabulary above these bits, the other's below.
 ID_BITS = 32
 
@@ -65,7 +68,7 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 class Aligner:
     """Aligns the tokens of a byte-level vocabulary and of a sentence-piece model."""
 
-    def __init__(self, vocabulary: str, pieces: bytes, most: int = 400_000):
+    def __init__(self, vocabulary: str, pieces: bytes, most: int = 250_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -85,6 +88,7 @@ class Aligner:
             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
         ]
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}
         self.most = most
 
     def learn(self, stretches: list[str]) -> None:
@@ -130,9 +134,11 @@ class Aligner:
             return none
         first, *others = CUTS.split(" " + text)
         stretches = [first, *map("".join, zip(repeat(" "), others))]
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := [s for s in dict.fromkeys(stretches) if s not in self.known]:
+        if len(self.known) > self.most:  # what is used again soon is taken over
+            self.known, self.before = {}, self.known
+        new = [s for s in dict.fromkeys(stretches) if s not in self.known]
+        self.known.update((s, self.before[s]) for s in new if s in self.before)
+        if new := [s for s in new if s not in self.before]:
             self.learn(new)
         found = [self.known[s] for s in stretches]
         for stretch in new:
@@ -145,8 +151,15 @@ class Aligner:
         return n_a, n_b, n_groups, groups, np.frombuffer(links, dtype=np.int64)
 
 
-def token_alignment(spark: SparkSession, vocabulary_path: str, pieces_path: str):
-    """A column function: the aligned tokens of a space and a text.
+@lru_cache(maxsize=1)
+def aligner(vocabulary: str, pieces: bytes) -> Aligner:
+    """One for all tasks of a worker process, so that it goes on remembering."""
+    return Aligner(vocabulary, pieces)
+
+
+def align_documents(docs: DataFrame, vocabulary_path: str, pieces_path: str) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, groups, links): the aligned tokens of a space and
+    the text, for every row of ``docs`` (doc_id, text).
 
     ``groups`` lists them as ``a1,a2|b1;a3|b2,b3``, ids of the byte-level vocabulary
     before those of the sentence-piece model. ``links`` has one number for each
@@ -154,15 +167,18 @@ def token_alignment(spark: SparkSession, vocabulary_path: str, pieces_path: str)
     empty text has no tokens, nor has one that either vocabulary can't spell.
     """
     with open(pieces_path, "rb") as file:
-        files = spark.sparkContext.broadcast((read_vocabulary(vocabulary_path), file.read()))
+        files = docs.sparkSession.sparkContext.broadcast((read_vocabulary(vocabulary_path), file.read()))
 
-    @F.pandas_udf(ALIGNED)
-    def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(*files.value)
-        for texts in batches:
-            yield pd.DataFrame(list(map(aligner.text, texts)), columns=["n_a", "n_b", "n_groups", "groups", "links"])
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        aligned = aligner(*files.value).text
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                part = batch.iloc[start : start + BATCH_ROWS]
+                rows = pd.DataFrame(map(aligned, part["text"]), columns=["n_a", "n_b", "n_groups", "groups", "links"])
+                rows.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())
+                yield rows
 
-    return align
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(align, ALIGNED)
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:
@@ -205,11 +221,7 @@ def aligned_documents(
     spark: SparkSession, folder: str, vocabulary_path: str | None = None, pieces_path: str | None = None
 ) -> DataFrame:
     """For every document: its tokens in both vocabularies, their groups as a digest, and how usual its links are."""
-    align = token_alignment(spark, vocabulary_path or default_vocabulary(), pieces_path or default_pieces())
-    tokens = read_table(spark, folder, "documents").select("doc_id", align("text").alias("tokens"))
-    digest = F.when(F.col("tokens.n_groups") == 0, "").otherwise(F.sha2("tokens.groups", 256))
-    return with_link_counts(
-        tokens.select(
-            "doc_id", "tokens.n_a", "tokens.n_b", "tokens.n_groups", digest.alias("groups_sha256"), "tokens.links"
-        )
-    )
+    docs = read_table(spark, folder, "documents")
+    tokens = align_documents(docs, vocabulary_path or default_vocabulary(), pieces_path or default_pieces())
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(tokens.withColumn("groups_sha256", digest).drop("groups"))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from courtside.llm.alignment import Aligner, default_pieces, shared_cuts, token_alignment, with_link_counts
+from courtside.llm.alignment import Aligner, align_documents, default_pieces, shared_cuts, with_link_counts
 from courtside.llm.byte_pairs import default_vocabulary, read_vocabulary
 from tests.llm.texts import text
 
@@ -52,9 +52,8 @@ def test_documents(spark):
     texts = ODD + [text(rng, rng.randint(1, 300)) for _ in range(40)]
     texts += texts[-3:]  # repeated rows count again
     vocabulary, pieces = default_vocabulary(), default_pieces()
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-    tokens = docs.select("doc_id", token_alignment(spark, vocabulary, pieces)("text").alias("t"))
-    got = {r.doc_id: r for r in with_link_counts(tokens.select("doc_id", "t.*")).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in with_link_counts(align_documents(docs, vocabulary, pieces)).collect()}
 
     with open(pieces, "rb") as file:
         aligner = Aligner(read_vocabulary(vocabulary), file.read())
@@ -74,5 +73,4 @@ def test_documents(spark):
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    tokens = docs.select("doc_id", token_alignment(spark, default_vocabulary(), default_pieces())("text").alias("t"))
-    assert with_link_counts(tokens.select("doc_id", "t.*")).count() == 0
+    assert with_link_counts(align_documents(docs, default_vocabulary(), default_pieces())).count() == 0

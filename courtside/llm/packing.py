@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,12 @@ class TextEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """One for all tasks of a worker process, so that it goes on remembering."""
+    return TextEncoder(vocabulary)
+
+
 def sequence_sizes(tokens: int, size: int) -> np.ndarray:
     """Full sequences, then the rest as its powers of two."""
     rest = tokens % size
@@ -146,7 +153,7 @@ def pack_documents(
         return frame.astype({"doc_id": "Int64"})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequence = TextEncoder(content.value), TaskContext.get().partitionId() << 32
+        encoder, sequence = text_encoder(content.value), TaskContext.get().partitionId() << 32
         block, tokens = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):

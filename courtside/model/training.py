@@ -56,12 +56,6 @@ def latest_complete_run(spark: SparkSession, base: str) -> SavedModel | None:
     return None
 
 
-def fit_moments(train_rows: DataFrame, features: list[str], sample_fraction: float = 0.1, seed: int = 105) -> DataFrame:
-    """Feature moments from a sample of the training rows, so test rows never inform them."""
-    eligible = train_rows.where(normalizer.complete(features))
-    return normalizer.moments(eligible.sample(False, sample_fraction, seed), features)
-
-
 def save_vocabulary(stats: DataFrame, saved: SavedModel) -> None:
     vocabulary.build_vocabulary(stats).write.parquet(saved.table("vocabulary"))
 
@@ -99,6 +93,7 @@ def train_and_save(
     spark = stats.sparkSession
     config = config or classifier.TrainingConfig()
     split = split if split is not None else random_split_column(0.2, config.seed)
+    stats = cut_lineage(stats)  # cleaned once for the vocabulary and the rows
     save_vocabulary(stats, saved)
     numbers = [*features, *rival_features]
     keep = [*classifier.TEXT_INPUTS, *numbers, "team_1_won"]
@@ -118,7 +113,7 @@ def train_and_save(
     train = spread(train).persist()  # every optimizer pass scans the training rows
     test = usable.where(F.col("split") == "test").drop("split", "usable")
 
-    moments = fit_moments(train, features, seed=config.seed)
+    moments = normalizer.moments(train, features)  # test rows never inform them
     widths = vocabulary.width_profile(spark.read.parquet(saved.table("vocabulary")))
     state = normalizer.collect_moments(moments)
     width_map = {r["column_name"]: r["width"] for r in widths.collect()}

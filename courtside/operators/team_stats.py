@@ -27,7 +27,9 @@ from courtside.functions import (
     parse_int,
     season_from_path,
     split_csv_line,
+    utc_date,
 )
+from courtside.operators.joins import bounded_broadcast
 
 
 def _pos(header: str) -> str:
@@ -221,8 +223,8 @@ def team_stats_before(rows_with_lineage: DataFrame, sides: DataFrame) -> DataFra
     return latest_team_stats(known.where(F.unix_micros("file_modified_at") < midnight), ("game_date",))
 
 
-def snapshot_changes(rows_with_lineage: DataFrame) -> DataFrame:
-    """Games and wins a team added between consecutive files holding its row.
+def consecutive_deliveries(rows_with_lineage: DataFrame) -> DataFrame:
+    """Games and wins a team added between consecutive files holding its row, with both files' times.
 
     Rows are first reduced to one per (team, season, file), keeping the later
     line; the window then runs over a key's files only, a handful of rows.
@@ -240,7 +242,82 @@ def snapshot_changes(rows_with_lineage: DataFrame) -> DataFrame:
         F.col("source_filename").alias("to_file"),
         (F.col("_v.games") - F.lag("_v.games").over(w)).alias("games_added"),
         (F.col("_v.wins") - F.lag("_v.wins").over(w)).alias("wins_added"),
+        F.lag("file_modified_at").over(w).alias("from_time"),
+        F.col("file_modified_at").alias("to_time"),
+    )
+    return prev.where(F.col("from_file").isNotNull())
+
+
+def snapshot_changes(rows_with_lineage: DataFrame) -> DataFrame:
+    """Games and wins a team added between consecutive files holding its row."""
+    return consecutive_deliveries(rows_with_lineage).drop("from_time", "to_time")
+
+
+def games_between_deliveries(rows_with_lineage: DataFrame, distinct_games: DataFrame) -> DataFrame:
+    """Per team and two consecutive deliveries: games added in the statistics and games played.
+
+    A delivery's first day and the days of games go in one order per team and
+    season, where a running total says how many games lie before each delivery. No
+    game is paired with a delivery, and a season's days bound what is ordered.
+    """
+    changes = consecutive_deliveries(rows_with_lineage)
+    change = F.struct("from_file", "to_file", "games_added").alias("change")
+    ends = F.array(
+        *[
+            F.struct(F.lit(sign).alias("sign"), utc_date(F.col(time)).alias("day"))
+            for sign, time in ((-1, "from_time"), (1, "to_time"))
+        ]
+    )
+    bounds = changes.select("team", "college_season", change, F.inline(ends)).withColumn("played", F.lit(0).cast("long"))
+    teams = F.array_distinct(F.array("team_a", "team_b"))
+    played = (
+        distinct_games.select(F.explode(teams).alias("team"), "college_season", F.col("game_date").alias("day"))
+        .groupBy("team", "college_season", "day")
+        .agg(F.count("*").alias("played"))
     )
-    return prev.where(F.col("from_file").isNotNull()).select(
-        "team", "college_season", "from_file", "to_file", "games_added", "wins_added"
+    # A delivery comes before the games of its day.
+    so_far = Window.partitionBy("team", "college_season").orderBy("day", "played").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (
+        bounds.unionByName(played, allowMissingColumns=True)
+        .withColumn("before", F.sum("played").over(so_far))
+        .where("change is not null")
+        .groupBy("team", "college_season", "change")
+        .agg(F.sum(F.col("sign") * F.col("before")).alias("games_played"))
+    )
+    return counted.select(
+        "team", "college_season", "change.*", "games_played", (F.col("change.games_added") - F.col("games_played")).alias("unexplained_games")
+    )
+
+
+def redelivery_difference(lines: DataFrame) -> DataFrame:
+    """The lines that a season's next statistics file of an association holds more or less often.
+
+    Every file's lines are counted once and compared with the file before and the
+    file after it in one grouping.
+    """
+    season = F.nullif(F.regexp_extract("source_file", r"/cbb([0-9]{4})[^/]*$", 1), F.lit("")).cast("int")
+    association = F.nullif(F.regexp_extract("source_file", r"/landing/team_stats/([^/]+)/", 1), F.lit(""))
+    files = (
+        lines.groupBy("source_file")
+        .agg(F.max("file_modified_at").alias("time"))
+        .select("source_file", "time", association.alias("association"), season.alias("college_season"))
+        .where("association is not null and college_season is not null")
+    )
+    order = Window.partitionBy("association", "college_season").orderBy("time", "source_file")
+    pair = F.struct(F.col("source_file").alias("from_file"), F.lead("source_file").over(order).alias("to_file"))
+    pairs = files.select("association", "college_season", pair.alias("pair")).where("pair.to_file is not null")
+    role = F.array(
+        F.struct(F.col("pair.from_file").alias("source_file"), F.lit(False).alias("after")),
+        F.struct(F.col("pair.to_file").alias("source_file"), F.lit(True).alias("after")),
+    )
+    roles = bounded_broadcast(pairs.select("association", "college_season", "pair.*", F.inline(role)))
+    copies = lines.groupBy("source_file", "line").agg(F.count("*").alias("copies")).join(roles, "source_file")
+    none = F.lit(0).cast("long")
+    return (
+        copies.groupBy("association", "college_season", "from_file", "to_file", "line")
+        .agg(
+            F.sum(F.when(F.col("after"), none).otherwise(F.col("copies"))).alias("copies_before"),
+            F.sum(F.when(F.col("after"), F.col("copies")).otherwise(none)).alias("copies_after"),
+        )
+        .where("copies_before <> copies_after")
     )

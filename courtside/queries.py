@@ -9,6 +9,7 @@ state do so under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from courtside.columns import FEATURE_COLUMNS, WIDE_NUMERIC_SIDE_COLUMNS
 from courtside.functions import ascii_punctuation_stripped
-from courtside.model import normalizer, ratings, training, vocabulary
+from courtside.model import normalizer, power_rank, ratings, training, vocabulary
 from courtside.model.classifier import pick_winner, win_probability
 from courtside.operators import features, games, matching, profiles, records, sampling, team_stats, tournament
 from courtside.plans import jobs, snapshots
 from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
-from courtside.sources.landing import LANDING_TABLES, landing_path
+from courtside.sources.landing import landing_path
 from courtside.storage import cut_lineage, overwrite_table, shared_dir, state_dir
 from courtside.streaming import games as game_streams
 from courtside.streaming import predictions as prediction_streams
@@ -262,6 +263,30 @@ def opponent_adjusted_conference_ratings(spark: SparkSession, folder: str) -> Da
     return ratings.opponent_adjusted_ratings(distinct_games(spark, folder), latest_team_stats(spark, folder))
 
 
+def team_power_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's teams ranked by whom they beat: strong teams' losses count for more."""
+    latest = cut_lineage(latest_team_stats(spark, folder).select("team", "college_season"))
+    return power_rank.power_rank(power_rank.decided_games(distinct_games(spark, folder), latest))
+
+
+def season_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams, games, wins and points per season and conference, with totals over either and both."""
+    latest = cut_lineage(latest_team_stats(spark, folder).select("team", "college_season", "conference"))
+    return records.season_rollup(distinct_games(spark, folder), latest)
+
+
+def delivery_interval_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Games each delivery of statistics added, against games played since the one before."""
+    return team_stats.games_between_deliveries(
+        team_season_rows(spark, folder, lineage=True), distinct_games(spark, folder)
+    )
+
+
+def redelivery_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that a statistics file gained and lost when it was delivered again."""
+    return team_stats.redelivery_difference(stat_lines(spark, folder))
+
+
 def unmatched_game_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Result names without a statistics row for their season."""
     return matching.unmatched_game_teams(game_rows(spark, folder), team_season_rows(spark, folder))
@@ -275,6 +300,14 @@ def team_name_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fuzzy_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics names closest to mistyped names in results and scoring requests."""
+    stats = cut_lineage(team_season_rows(spark, folder).select("team", "college_season").distinct())
+    played = matching.unmatched_game_teams(game_rows(spark, folder), stats).select("team", "college_season")
+    asked = matching.request_names_without_statistics(matchup_requests(spark, folder), stats)
+    return matching.fuzzy_name_candidates(played.unionByName(asked), stats)
+
+
 def matchup_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each scoring request can be scored, and which request it repeats."""
     return matching.matchup_request_validation(matchup_requests(spark, folder), team_season_rows(spark, folder))
@@ -365,6 +398,9 @@ def model_ready_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------- training, scoring
 
+# Month and day of the year before, from which a season's games count.
+SEASON_OPENS = (11, 1)
+
 WIDE_FEATURES = [f"t1_{c}" for c in WIDE_NUMERIC_SIDE_COLUMNS] + [
     f"t2_{c}" for c in WIDE_NUMERIC_SIDE_COLUMNS
 ]
@@ -376,14 +412,10 @@ def _job_state(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def _training_data_version(spark: SparkSession, folder: str) -> str:
-    """Changes with the files that models are trained on; one aggregate over file metadata."""
-    totals = []
-    for table in ("stat_csv_lines", "game_lines"):
-        file = spark.read.schema(LANDING_TABLES[table]).parquet(landing_path(folder, table)).select(
-            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
-        )
-        totals.append(file.agg(F.count("*"), F.bit_xor(F.xxhash64(*file.columns)), F.max("file_modification_time")).first())
-    return repr([tuple(t) for t in totals])
+    """Changes with the files that models are trained on, which are listed, not read."""
+    tables = [landing_path(folder, table) for table in ("stat_csv_lines", "game_lines")]
+    files = spark.read.format("binaryFile").load(tables).select("path", "length", "modificationTime")
+    return repr(tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
 
 
 def _model_base(spark: SparkSession, folder: str, kind: str) -> str:
@@ -427,17 +459,18 @@ def train_wide_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Train on seasons 2013-2024 and evaluate on 2025 games."""
-    return train_before_season(spark, folder, training.new_run(_model_base(spark, folder, "season_holdout_model")), 2025)
+    saved = training.new_run(_model_base(spark, folder, "season_holdout_model"))
+    return train_before_season(game_rows(spark, folder), latest_team_stats(spark, folder), saved, 2025)
 
 
 def train_before_season(
-    spark: SparkSession, folder: str, saved: training.SavedModel, college_season: int
+    played: DataFrame, latest_stats: DataFrame, saved: training.SavedModel, college_season: int
 ) -> DataFrame:
     """Train on the games from 2013 until a season and evaluate on that season's."""
-    played = game_rows(spark, folder).where(F.col("college_season").between(2013, college_season))
+    played = played.where(F.col("college_season").between(2013, college_season))
     return training.train_and_save(
         partial(features.difference_set_with_season, played),
-        latest_team_stats(spark, folder),
+        latest_stats,
         FEATURE_COLUMNS,
         saved,
         split=F.when(F.col("college_season") == college_season, "test").otherwise("train"),
@@ -476,7 +509,7 @@ def _scored(
 ) -> DataFrame:
     """Predictions for what ``rows_from`` makes of the statistics, encoded as the model's training rows were."""
     saved = trained_difference_model(spark, folder)
-    rows = rows_from(training.encoded(stats, saved))
+    rows = rows_from(cut_lineage(training.encoded(cut_lineage(stats), saved)))
     scored = pick_winner(win_probability(training.load_pipeline(saved), rows, FEATURE_COLUMNS))
     return scored.select(*leading, "probability", "predicted_winner", "confidence")
 
@@ -493,31 +526,56 @@ def tournament_pair_predictions(spark: SparkSession, folder: str, college_season
     return _scored(spark, folder, rows_from, latest_team_stats(spark, folder), ["team_1", "team_2", "college_season"])
 
 
-def tournament_bracket_forecast(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
-    """Every game of each association's knockout, played with the model's picks."""
+def _tournament(
+    spark: SparkSession, folder: str, college_season: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A season's entrants, and the model's chances for games between them."""
     saved = trained_difference_model(spark, folder)
     model = training.load_pipeline(saved)
     latest = cut_lineage(latest_team_stats(spark, folder).where(F.col("college_season") == college_season))
     stats = cut_lineage(training.encoded(latest, saved))
 
     def chances(pairs: DataFrame) -> DataFrame:
+        others = [c for c in pairs.columns if c not in ("team_1", "team_2")]
         game = pairs.withColumn("college_season", F.lit(college_season))
-        rows = features.difference_set_with_season(
-            game.withColumn("team_1_won", F.lit(None).cast("boolean")), stats, ["association", "slot"]
-        )
+        rows = features.difference_set_with_season(game.withColumn("team_1_won", F.lit(None).cast("boolean")), stats, others)
         return win_probability(model, rows, FEATURE_COLUMNS)
 
-    return tournament.play_knockout(tournament.entrants(latest, college_season), chances)
+    return tournament.entrants(latest, college_season), chances
 
 
-def pregame_prediction_backtest(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
-    """Each game of a season, predicted from what was delivered before its day by a
-    model of the earlier seasons."""
-    base = _model_base(spark, folder, f"model_before_{college_season}")
+def tournament_bracket_forecast(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Every game of each association's knockout, played with the model's picks."""
+    return tournament.play_knockout(*_tournament(spark, folder, college_season))
+
+
+def tournament_round_odds(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Each entrant's chance to survive each round, over all ways the bracket can go."""
+    return tournament.round_odds(*_tournament(spark, folder, college_season))
+
+
+def _model_before_season(spark: SparkSession, folder: str, college_season: int) -> training.SavedModel:
+    """A model of what was delivered before the season opened, which later files can't change."""
+    opening = (date(college_season - 1, *SEASON_OPENS) - date(1970, 1, 1)).days * 86_400_000_000
+    stats = stat_lines(spark, folder).where(F.unix_micros("file_modified_at") < opening)
+    played = game_lines(spark, folder).where(F.unix_micros("received_at") < opening)
+    known = [
+        tuple(lines.agg(F.count("*"), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first())
+        for lines in (stats, played)
+    ]
+    base = state_dir(spark, f"model_before_{college_season}", folder.rstrip("/"), repr(known))
     saved = training.latest_complete_run(spark, base)
     if saved is None:
         saved = training.new_run(base)
-        train_before_season(spark, folder, saved, college_season)
+        latest = team_stats.latest_team_stats(team_stats.clean_team_stats(stats, lineage=True))
+        train_before_season(games.parse_game_lines(played), latest, saved, college_season)
+    return saved
+
+
+def pregame_prediction_backtest(spark: SparkSession, folder: str, college_season: int = 2025) -> DataFrame:
+    """Each game of a season, predicted from what was delivered before its day by a
+    model of the earlier seasons, as they were known when the season opened."""
+    saved = _model_before_season(spark, folder, college_season)
     played = distinct_games(spark, folder).where(F.col("college_season") == college_season)
     played = cut_lineage(
         played.select(

@@ -560,6 +560,58 @@ SELECT m.conference, m.college_season, m.teams, m.avg_rpi, m.avg_win_pct,
        c.w / c.g AS cross_win_pct
 FROM m LEFT JOIN c USING (conference, college_season)"""
 
+FUZZY_TEAM_NAMES = _with(TEAM_STATS_CTE, GAMES_CTE, UNMATCHED_CTE) + f""",
+typed AS (
+  SELECT team, college_season FROM um
+  UNION
+  SELECT asked.team, asked.college_season
+  FROM (SELECT unnest([team_1, team_2]) AS team, college_season FROM matchup_requests) asked
+  LEFT JOIN team_stats s ON s.team = asked.team AND s.college_season = asked.college_season
+  WHERE asked.team <> '' AND asked.college_season IS NOT NULL AND s.team IS NULL),
+pairs AS (
+  SELECT DISTINCT typed.team, typed.college_season, s.team AS candidate,
+         levenshtein({_NORM.format(x="typed.team")}, {_NORM.format(x="s.team")}) AS edits
+  FROM typed JOIN team_stats s USING (college_season) WHERE s.team IS NOT NULL)
+SELECT team, college_season, candidate, edits FROM pairs WHERE edits <= 2
+QUALIFY edits = min(edits) OVER (PARTITION BY team, college_season)"""
+
+SEASON_ROLLUP = _with(TEAM_STATS_CTE, LATEST_CTE, GAMES_CTE, DEDUP_CTE) + """,
+numbered AS (SELECT *, row_number() OVER () AS game FROM dgames),
+sides AS (
+  SELECT game, college_season, team_a AS team, score_a AS points, score_a > score_b AS won FROM numbered
+  UNION ALL
+  SELECT game, college_season, team_b, score_b, score_b > score_a FROM numbered)
+SELECT s.college_season, l.conference, count(DISTINCT s.team) AS teams, count(DISTINCT game) AS games,
+       count(*) FILTER (won) AS wins, sum(points) AS points
+FROM sides s JOIN latest l ON s.team = l.team AND s.college_season = l.college_season AND l.conference IS NOT NULL
+GROUP BY CUBE (s.college_season, l.conference) HAVING count(*) > 0"""
+
+DELIVERY_INTERVAL_CHECK = "WITH changes AS (" + STATS_SNAPSHOT_CHANGES + "),\n" + GAMES_CTE + "," + DEDUP_CTE + """,
+days AS (SELECT source_file, CAST(max(file_modified_at) AS DATE) AS day FROM stat_csv_lines GROUP BY 1),
+counted AS (
+  SELECT c.team, c.college_season, c.from_file, c.to_file, any_value(c.games_added) AS games_added, count(g.game_date) AS games_played
+  FROM changes c JOIN days f ON f.source_file = c.from_file JOIN days t ON t.source_file = c.to_file
+  LEFT JOIN dgames g ON g.college_season = c.college_season AND c.team IN (g.team_a, g.team_b)
+    AND g.game_date >= f.day AND g.game_date < t.day
+  GROUP BY ALL)
+SELECT *, games_added - games_played AS unexplained_games FROM counted"""
+
+REDELIVERY_DIFFERENCE = """
+WITH files AS (
+  SELECT source_file, regexp_extract(source_file, '/landing/team_stats/([^/]+)/', 1) AS association,
+         regexp_extract(source_file, '/cbb([0-9]{4})[^/]*$', 1) AS season, max(file_modified_at) AS delivered
+  FROM stat_csv_lines GROUP BY ALL),
+pairs AS (
+  SELECT association, CAST(season AS INTEGER) AS college_season, source_file AS from_file,
+         lead(source_file) OVER (PARTITION BY association, season ORDER BY delivered, source_file) AS to_file
+  FROM files WHERE association <> '' AND season <> ''),
+held AS (
+  SELECT p.*, line, 1 AS before, 0 AS after FROM pairs p JOIN stat_csv_lines ON source_file = from_file
+  UNION ALL
+  SELECT p.*, line, 0, 1 FROM pairs p JOIN stat_csv_lines ON source_file = to_file)
+SELECT association, college_season, from_file, to_file, line, sum(before) AS copies_before, sum(after) AS copies_after
+FROM held WHERE to_file IS NOT NULL GROUP BY ALL HAVING sum(before) <> sum(after)"""
+
 # Jobs whose rows these statements state exactly, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "team_stats_job": TEAM_STATS_ROWS,
@@ -608,6 +660,10 @@ REFERENCE_SQL: dict[str, str] = {
     "team_form_trend": TEAM_FORM_TREND,
     "rating_percentage_index": RATING_PERCENTAGE_INDEX,
     "conference_strength_ratings": CONFERENCE_STRENGTH_RATINGS,
+    "fuzzy_team_names": FUZZY_TEAM_NAMES,
+    "season_rollup": SEASON_ROLLUP,
+    "delivery_interval_check": DELIVERY_INTERVAL_CHECK,
+    "redelivery_difference": REDELIVERY_DIFFERENCE,
 }
 
 

@@ -1,9 +1,12 @@
 """Order MinHash fingerprints, which tell texts apart by edit distance.
 
 A text's k-mers of words are numbered by occurrence, so repeats count. For each
-of ``hashes`` orders, the ``taken`` least k-mers are put back in text order and
-hashed together: two texts agree in a place when they share those k-mers in the
-same order. All of it is built-in array functions within one row.
+of ``hashes`` orders, the two least k-mers are put back in text order and hashed
+together: two texts agree in a place when they share those k-mers in the same order.
+
+The orders go round one circle of hashes, each from a start of its own. So all k-mers
+are sorted once, with the starts among them, and the two that follow a start are its
+least. All of it is built-in array functions within one row.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def seeds(hashes: int) -> list[int]:
-    """Fixed random bits, one pattern for each order, clear where the place is."""
+def starts(hashes: int) -> list[int]:
+    """Where the orders begin, ascending, with no place in a text."""
     draw = random.Random(hashes)
-    return [(draw.getrandbits(64 - PLACE_BITS) << PLACE_BITS) - (1 << 63) for _ in range(hashes)]
+    return sorted((draw.getrandbits(64 - PLACE_BITS) << PLACE_BITS) - (1 << 63) for _ in range(hashes))
 
 
 def word_kmers(text: Column, k: int) -> Column:
@@ -45,74 +48,66 @@ def word_kmers(text: Column, k: int) -> Column:
     )
 
 
-def numbered(kmers: Column, kept: int) -> Column:
-    """Keys of the ``kept`` least occurrence-numbered k-mers.
+def numbered(kmers: Column) -> Column:
+    """A key for every k-mer: a hash of it and its number among equal ones, then its place from 1.
 
-    All occurrences of the ``kept`` least distinct k-mers are sorted by k-mer and
-    place; each run of equal ones is then numbered from 0.
+    K-mers are sorted with their places, so equal ones are runs to number from 0.
     """
 
     def runs(found: Column) -> Column:
-        starts = F.filter(
+        begins = F.filter(
             F.sequence(F.lit(0), F.size(found) - 1),
             lambda i: (i == 0) | (F.get(found, i)["kmer"] != F.get(found, F.greatest(i - 1, F.lit(0)))["kmer"]),
         )
         return let(
-            starts,
+            begins,
             lambda s: F.flatten(
                 F.transform(
                     s,
                     lambda start, r: F.transform(
                         F.slice(found, start + 1, F.coalesce(F.get(s, r + 1), F.size(found)) - start),
                         lambda x, number: F.shiftleft(F.xxhash64(x["kmer"], number), PLACE_BITS).bitwiseOR(
-                            F.least(x["place"], F.lit((1 << PLACE_BITS) - 1)).cast("long")
+                            F.least(x["place"] + 1, F.lit((1 << PLACE_BITS) - 1)).cast("long")
                         ),
                     ),
                 )
             ),
         )
 
-    def least(all_kmers: Column) -> Column:
-        distinct = F.slice(F.sort_array(F.array_distinct(all_kmers)), 1, kept)
-        return let(
-            F.array_max(distinct),
-            lambda bound: F.sort_array(
-                F.array_compact(
-                    F.transform(
-                        all_kmers,
-                        lambda x, i: F.when(x <= bound, F.struct(x.alias("kmer"), i.alias("place"))),
-                    )
-                )
-            ),
-        )
-
-    return let(kmers, lambda all_kmers: let(least(all_kmers), lambda found: F.slice(F.sort_array(runs(found)), 1, kept)))
+    return let(F.sort_array(F.transform(kmers, lambda x, i: F.struct(x.alias("kmer"), i.alias("place")))), runs)
 
 
-def fingerprint(text: Column, k: int = 3, hashes: int = 64, kept: int = 128) -> Column:
+def fingerprint(text: Column, k: int = 3, hashes: int = 64) -> Column:
     """The fingerprint as an array of ``hashes`` integers; null is an empty text.
 
-    The orders are taken over the ``kept`` least of the occurrence-numbered
-    k-mers of the whole text, which bounds the work for texts of any length.
-    Texts with equal words have equal fingerprints.
+    Every k-mer of the whole text takes part in every order. Texts with equal words
+    have equal fingerprints.
     """
     place = F.lit((1 << PLACE_BITS) - 1).cast("long")
 
-    def in_order(pair: Column) -> Column:
-        first, second = pair[0], F.coalesce(F.get(pair, F.lit(1)), pair[0])
+    def in_order(first: Column, second: Column) -> Column:
         swapped = first.bitwiseAND(place) > second.bitwiseAND(place)
         a, b = F.shiftrightunsigned(first, PLACE_BITS), F.shiftrightunsigned(second, PLACE_BITS)
-        return F.when(swapped, F.hash(b, a)).otherwise(F.hash(a, b))
-
-    return let(
-        numbered(word_kmers(text, k), kept),
-        lambda keys: F.transform(
-            F.array(*[F.lit(s).cast("long") for s in seeds(hashes)]),
-            lambda seed: let(
-                F.slice(F.sort_array(F.transform(keys, lambda key: key.bitwiseXOR(seed))), 1, 2), in_order
+        both = F.when(swapped, F.xxhash64(b, a)).otherwise(F.xxhash64(a, b))
+        return both.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+
+    def least_two(circle: Column) -> Column:
+        is_start = F.transform(circle, lambda key: key.bitwiseAND(place) == 0)
+        begins = let(is_start, lambda s: F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: F.get(s, i)))
+        keys = F.filter(circle, lambda key: key.bitwiseAND(place) != 0)
+        # As many starts as its number come before a start; the rest before it are k-mers.
+        return let(
+            keys,
+            lambda all_keys: F.transform(
+                begins,
+                lambda at, number: in_order(
+                    F.get(all_keys, (at - number) % F.size(all_keys)), F.get(all_keys, (at - number + 1) % F.size(all_keys))
+                ),
             ),
-        ),
-    )
+        )
+
+    orders = F.array(*[F.lit(s).cast("long") for s in starts(hashes)])
+    return let(F.sort_array(F.concat(numbered(word_kmers(text, k)), orders)), least_two)
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -65,6 +65,19 @@ def test_mix_takes_rows_with_missing_and_shared_ids(spark, scratch_dir):
     assert abs(words(taken) - 1.5 * words(given)) <= 60
 
 
+def test_other_columns_stay(spark, scratch_dir):
+    rng = random.Random(14)
+    extra = ["key", "row", "time", "copies", "rows", "lines", "gone", "removed_lines", "matched_docs", "class_id"]
+    said = [text(rng, 60) for _ in range(12)]
+    rows = [(i, t, "en", "web", len(t), *[f"{c}{i}" for c in extra]) for i, t in enumerate(said + said[:2])]
+    docs = spark.createDataFrame(rows, DOCUMENTS + "".join(f", {c} string" for c in extra))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        found = stage(spark, docs, scratch_dir)
+        assert found.columns == docs.columns
+        taken = found.collect()
+        assert taken and all(r[c] == f"{c}{r.doc_id}" for r in taken for c in extra)
+
+
 def test_run_packs_the_result(spark, scratch_dir):
     docs, labels = corpus()
     write_table(spark, scratch_dir, "documents", docs, DOCUMENTS)

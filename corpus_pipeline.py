@@ -28,10 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that an earlier line resembles."""
-    cut = lines.without_repeated_lines(docs).withColumn(
-        "n_chars", F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    )
-    return cut.select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    cut = lines.without_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")))
+    n_chars = F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Different texts that share an id are documents of their own.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    keyed = docs.withColumn("key", key)
-    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     keys = classes.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
     special = cut_lineage(keys.where("key <> class_id or rows > 1"))
     repeated = special.where("key = class_id").select("key")
     once = keyed.join(bounded_broadcast(special.select("key")), "key", "left_anti")
     again = keyed.join(bounded_broadcast(repeated), "key", "left_semi").dropDuplicates(["key"])
-    return once.unionByName(again).select(docs.columns)
+    return once.unionByName(again).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,9 +59,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     values = [*docs.columns, *[F.isnull(c) for c in docs.columns]]  # hashes pass over nulls
     key = F.struct(F.xxhash64(*values).alias("key_1"), F.xxhash64(F.lit(1), *values).alias("key_2"))
-    keyed = docs.withColumn("key", key)
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
     copies = cut_lineage(
-        mixing.source_mix(keyed.select(F.col("key").alias("doc_id"), "source", "text"))
+        mixing.source_mix(keyed.select(F.col("key").alias("doc_id"), "row.source", "row.text"))
         .groupBy(F.col("doc_id").alias("key"))
         .agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
         .where("copies > 0")
@@ -68,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     single = keyed.join(bounded_broadcast(copies.where("rows = 1")), "key")
     equal = keyed.join(bounded_broadcast(copies.where("rows > 1")), "key").dropDuplicates(["key"])
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return single.unionByName(equal).withColumn("time", times).select(docs.columns)
+    return single.unionByName(equal).select("row", times.alias("time")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

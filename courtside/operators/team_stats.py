@@ -174,6 +174,47 @@ def header_drift_report(lines: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------- extra statistics
+
+
+def extra_statistics(lines: DataFrame) -> DataFrame:
+    """Values of the columns that the cleaned table drops, one row per data line and column.
+
+    ``position`` is the column's place in its file's header, from 1; ``value`` is
+    the field as a number, where it is one. Only lines of files with such columns
+    are joined and unfolded.
+    """
+    known = F.array(*[F.lit(h.lower()) for h in KNOWN_STAT_HEADERS])
+    columns = F.transform("header", lambda name, i: F.struct((i + 1).alias("position"), name.alias("statistic")))
+    files = (
+        stat_file_headers(lines)
+        .select(
+            "source_file",
+            _pos("Team"),
+            F.filter(columns, lambda c: ~F.array_contains(known, F.lower(c["statistic"]))).alias("extra"),
+        )
+        .where(F.size("extra") > 0)
+    )
+    fields = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
+        "source_file", "line_no", split_csv_line(F.col("line")).alias("fields")
+    )
+    text = F.nullif(F.get("fields", F.col("position") - 1), F.lit(""))
+    return (
+        fields.join(files, "source_file")
+        .select("source_file", "line_no", _clean_value("Team", "team"), "fields", F.inline("extra"))
+        .select(
+            "source_file",
+            "line_no",
+            "team",
+            season_from_path(F.col("source_file")).alias("college_season"),
+            "position",
+            "statistic",
+            text.alias("text"),
+            parse_double(text).alias("value"),
+        )
+    )
+
+
 # ---------------------------------------------------------- latest snapshot
 
 LATEST_SNAPSHOT_COLUMNS = [

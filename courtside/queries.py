@@ -26,6 +26,7 @@ from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
 from courtside.sources.landing import landing_path
 from courtside.storage import cut_lineage, overwrite_table, shared_dir, state_dir
+from courtside.streaming import arrivals, streaks
 from courtside.streaming import games as game_streams
 from courtside.streaming import predictions as prediction_streams
 
@@ -170,6 +171,11 @@ def stats_header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return team_stats.header_drift_report(stat_lines(spark, folder))
 
 
+def extra_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics beyond the known columns, which the team-season table leaves out."""
+    return team_stats.extra_statistics(stat_lines(spark, folder))
+
+
 def validate_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics lines that cannot give a sound row, with the first reason."""
     return team_stats.split_valid_stat_lines(stat_lines(spark, folder))[1]
@@ -793,6 +799,31 @@ def streaming_team_records(spark: SparkSession, folder: str) -> DataFrame:
     return game_streams.read_team_records(spark, f"{root}/records")
 
 
+def hourly_line_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Result lines per hour of arrival, each hour published once it is over."""
+    root = _job_state(spark, folder, "hourly_counts_stream")
+    caught_up = game_lines(spark, folder)  # lists the files before the stream does
+
+    def advance() -> None:
+        arrivals.start_hourly_counts_stream(
+            spark, landing_path(folder, "game_lines"), f"{root}/marks", f"{root}/table", f"{root}/checkpoint"
+        ).awaitTermination()
+
+    advance()
+    arrivals.close_last_hour(caught_up, f"{root}/marks")
+    advance()
+    return spark.read.parquet(f"{root}/table")
+
+
+def streak_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams with ten or more wins in a row, corrected as results arrive."""
+    root = _job_state(spark, folder, "streak_alerts_stream")
+    streaks.start_streak_alerts_stream(
+        spark, landing_path(folder, "game_lines"), f"{root}/alerts", f"{root}/checkpoint"
+    ).awaitTermination()
+    return streaks.read_streak_alerts(spark, f"{root}/alerts")
+
+
 def stream_matchup_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for arriving scoring requests; all of them once caught up."""
     saved = trained_difference_model(spark, folder)

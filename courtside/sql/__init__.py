@@ -187,8 +187,8 @@ FROM dgames WHERE team_a <> team_b GROUP BY team_a, team_b"""
 
 SIDES_CTE = """
 sides AS (
-  SELECT team_a AS team, college_season, score_a AS scored, score_b AS allowed FROM dgames
-  UNION ALL SELECT team_b, college_season, score_b, score_a FROM dgames)"""
+  SELECT team_a AS team, college_season, score_a AS scored, score_b AS allowed, game_date FROM dgames
+  UNION ALL SELECT team_b, college_season, score_b, score_a, game_date FROM dgames)"""
 
 TEAM_SEASON_RECORDS_SELECT = """
 SELECT team, college_season, count(*) AS games,
@@ -289,6 +289,20 @@ SELECT f.source_file, {_SEASON.replace("source_file", "f.source_file")} AS colle
   data_lines
 FROM f LEFT JOIN h USING (source_file)"""
 
+EXTRA_STATISTICS = f"""
+WITH headers AS (SELECT source_file, {_FIELDS.format(x="line")} AS names FROM stat_csv_lines WHERE line_no = 1),
+places AS (SELECT source_file, names, unnest(range(1, len(names) + 1)) AS position FROM headers),
+found AS (
+  SELECT l.source_file, l.line_no, {_FIELDS.format(x="l.line")} AS fields, names, position
+  FROM stat_csv_lines l JOIN places USING (source_file)
+  WHERE l.line_no <> 1 AND l.line <> ''
+    AND lower(names[position]) NOT IN ({", ".join(f"'{h.lower()}'" for h in KNOWN_STAT_HEADERS)}))
+SELECT source_file, line_no,
+       nullif(fields[list_position(list_transform(names, lambda n: lower(n)), 'team')], '') AS team,
+       {_SEASON} AS college_season, CAST(position AS INTEGER) AS position, names[position] AS statistic,
+       nullif(fields[position], '') AS text, TRY_CAST(nullif(fields[position], '') AS DOUBLE) AS value
+FROM found"""
+
 _NUMERIC = ", ".join(f"'{h.lower()}'" for h in KNOWN_STAT_HEADERS[2:22])
 VALIDATE_TEAM_STATS = _with(TEAM_STATS_CTE) + f""",
 v AS (
@@ -321,6 +335,21 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE trim(value, ' ') =
        count({_REASON}) AS rejected_lines, min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM games_all GROUP BY source_file"""
 
+HOURLY_LINE_COUNTS = _with(GAMES_CTE) + f"""
+SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS lines, count(DISTINCT source_file) AS files,
+       count({_REASON}) AS rejected_lines
+FROM games_all GROUP BY 1"""
+
+# Days are numbered per team and season; a streak ends where a day was not won.
+WINNING_STREAKS = _with(GAMES_CTE, DEDUP_CTE, SIDES_CTE) + """,
+days AS (
+  SELECT team, college_season, game_date, count(*) AS games, bool_and(scored > allowed) AS won
+  FROM sides GROUP BY ALL),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT won) OVER (PARTITION BY team, college_season ORDER BY game_date) AS run FROM days)
+SELECT team, college_season, min(game_date) AS first_date, max(game_date) AS last_date, CAST(sum(games) AS BIGINT) AS wins
+FROM runs WHERE won GROUP BY team, college_season, run HAVING sum(games) >= 10"""
+
 DUPLICATE_GAME_LINES_REPORT = """
 SELECT value, count(*) AS copies, count(DISTINCT source_file) AS files,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
@@ -664,6 +693,9 @@ REFERENCE_SQL: dict[str, str] = {
     "season_rollup": SEASON_ROLLUP,
     "delivery_interval_check": DELIVERY_INTERVAL_CHECK,
     "redelivery_difference": REDELIVERY_DIFFERENCE,
+    "extra_statistics": EXTRA_STATISTICS,
+    "hourly_line_counts_stream": HOURLY_LINE_COUNTS,
+    "streak_alerts_stream": WINNING_STREAKS,
 }
 
 

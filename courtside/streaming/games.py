@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtside.columns import GAME_COLUMNS
 from courtside.operators.games import GAME_KEY, canonical_sides, parse_game_lines, team_sides
@@ -72,35 +72,41 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def start_team_records_stream(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    state_provider: str | None = ROCKSDB_PROVIDER,
-) -> StreamingQuery:
-    """Keep every team's season record current. Each epoch's updated records
-    go to a new folder per attempt; a replayed epoch writes the same rows
-    again under a new name, readers keep one complete attempt per epoch and
-    then the newest value per key."""
-    updates = team_record_updates(read_game_line_stream(spark, source, max_files_per_trigger))
+def write_epochs(updates: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
+    """Write each epoch's updated rows to a new folder per attempt. A replayed
+    epoch writes the same rows again under a new name; ``committed_epochs``
+    names one complete attempt of each."""
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         folder = fresh_name(f"epoch-{epoch_id:012d}-")
-        batch.withColumn("_epoch", F.lit(epoch_id)).write.parquet(f"{sink}/{folder}")
+        batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(f"{sink}/{folder}")
 
-    writer = (
+    return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+
+
+def committed_epochs(spark: SparkSession, sink: str) -> list[str]:
+    """The folder of one complete attempt per epoch, oldest epoch first."""
+    chosen: dict[str, str] = {}
+    for name in sorted(fs.child_names(spark, sink)):
+        if name.startswith("epoch-") and fs.exists(spark, f"{sink}/{name}/_SUCCESS"):
+            chosen.setdefault(name.split("-")[1], f"{sink}/{name}")
+    return sorted(chosen.values())
+
+
+def start_with_disk_state(
+    spark: SparkSession, writer: DataStreamWriter, state_provider: str | None = ROCKSDB_PROVIDER
+) -> StreamingQuery:
+    """Start a query whose state store is ``state_provider`` (None: the session's own).
+
+    The provider is fixed in the query's checkpoint when it first starts, so
+    the session setting is changed only while this query starts.
+    """
     if state_provider is None:
         return writer.start()
-    # The provider is fixed in the query's checkpoint when it first starts, so
-    # the session setting is changed only while this query starts.
     previous = spark.conf.get(STATE_PROVIDER_CONF, None)
     spark.conf.set(STATE_PROVIDER_CONF, state_provider)
     try:
@@ -112,18 +118,30 @@ def start_team_records_stream(
             spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
+def start_team_records_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    state_provider: str | None = ROCKSDB_PROVIDER,
+) -> StreamingQuery:
+    """Keep every team's season record current; readers take the newest value per key."""
+    updates = team_record_updates(read_game_line_stream(spark, source, max_files_per_trigger))
+    writer = write_epochs(updates, sink, checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return start_with_disk_state(spark, writer, state_provider)
+
+
 def read_team_records(spark: SparkSession, sink: str) -> DataFrame:
     """Current records: per key, the row of the latest completed epoch."""
-    chosen: dict[str, str] = {}
-    for name in sorted(fs.child_names(spark, sink)):
-        if name.startswith("epoch-") and fs.exists(spark, f"{sink}/{name}/_SUCCESS"):
-            chosen.setdefault(name.split("-")[1], name)
-    epochs = sorted(chosen.values())
+    epochs = committed_epochs(spark, sink)
     cols = ["games", "wins", "losses", "ties", "points_for", "points_against"]
     if not epochs:
         return spark.createDataFrame(
             [], "team string, college_season int, " + ", ".join(f"{c} bigint" for c in cols)
         )
-    rows = spark.read.parquet(*[f"{sink}/{e}" for e in epochs])
+    rows = spark.read.parquet(*epochs)
     best = rows.groupBy("team", "college_season").agg(F.max_by(F.struct(*cols), F.col("_epoch")).alias("_r"))
     return best.select("team", "college_season", *[F.col(f"_r.{c}").alias(c) for c in cols])

@@ -40,8 +40,8 @@ class TrainingConfig:
     epochs: int = 10
     seed: int = 105
     block_size: int = 128
-    # Platt scaling of the network's output, fitted on the training rows.
-    calibrate: bool = True
+    # From this many training rows on, a tenth of them calibrates the network and doesn't train it.
+    separate_calibration_from: int = 10_000
 
 
 def standardize_stage(features: list[str], state: dict[str, tuple[float, float]]) -> SQLTransformer:
@@ -93,27 +93,33 @@ def build_pipeline(
         predictionCol="_prediction",
         rawPredictionCol="_raw",
     )
-    stages = [standardize_stage(features, state), text_id_stage(), *hashers, assembler, mlp]
-    if config.calibrate:
-        # A two-input logistic regression on the network's output activations
-        # rescales its logit; a few passes over the training rows.
-        stages.append(
-            LogisticRegression(
-                featuresCol="_raw",
-                labelCol="label",
-                probabilityCol=PROBABILITY_COLUMN,
-                rawPredictionCol="_cal_raw",
-                predictionCol="_cal_prediction",
-                maxIter=10,
-                regParam=0.0,
-            )
-        )
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[standardize_stage(features, state), text_id_stage(), *hashers, assembler, mlp])
 
 
 PROBABILITY_COLUMN = "_win_probability"
 
 
+def calibrated(model: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """``model`` with a last stage that rescales its probabilities to the outcomes of ``rows``.
+
+    A two-input logistic regression on the network's output activations (Platt
+    scaling). The activations are computed once, not once per pass.
+    """
+    scaling = LogisticRegression(
+        featuresCol="_raw",
+        labelCol="label",
+        probabilityCol=PROBABILITY_COLUMN,
+        rawPredictionCol="_cal_raw",
+        predictionCol="_cal_prediction",
+        maxIter=10,
+        regParam=0.0,
+    )
+    outputs = model.transform(rows).select("_raw", "label").persist()
+    last = scaling.fit(outputs)
+    outputs.unpersist()
+    return PipelineModel(stages=[*model.stages, last])
+
+
 def probability_column(model: PipelineModel) -> str:
     """The column holding the final class probabilities of a fitted pipeline."""
     last = model.stages[-1]

@@ -26,7 +26,7 @@ from courtside.plans.incremental import GameLoader
 from courtside.sources import read_landing_table
 from courtside.sources.landing import landing_path
 from courtside.storage import cut_lineage, overwrite_table, shared_dir, state_dir
-from courtside.streaming import arrivals, streaks
+from courtside.streaming import arrivals, outcomes, streaks
 from courtside.streaming import games as game_streams
 from courtside.streaming import predictions as prediction_streams
 
@@ -395,7 +395,7 @@ def model_ready_dataset(spark: SparkSession, folder: str) -> DataFrame:
     it is materialized once in the shared checkpoint folder rather than derived
     twice from the landing tables.
     """
-    stats = team_season_rows(spark, folder)
+    stats = cut_lineage(team_season_rows(spark, folder))  # cleaned once for the vocabulary and the rows
     encoded = vocabulary.with_text_ids(stats, vocabulary.build_vocabulary(stats))
     train = cut_lineage(features.difference_training_set(game_rows(spark, folder), encoded))
     state = normalizer.collect_moments(normalizer.moments(train, FEATURE_COLUMNS))
@@ -838,3 +838,19 @@ def stream_matchup_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return prediction_streams.read_predictions(spark, f"{root}/predictions")
+
+
+def prediction_outcomes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """For each scored request and game between its teams that season: was the prediction right?"""
+    saved = trained_difference_model(spark, folder)
+    root = _job_state(spark, folder, "prediction_outcomes_stream")
+    stats = cut_lineage(training.encoded(cut_lineage(latest_team_stats(spark, folder)), saved))
+    requests = prediction_streams.read_request_stream(spark, landing_path(folder, "matchup_requests"))
+    outcomes.start_outcomes_stream(
+        spark,
+        outcomes.scored_requests(requests, stats, training.load_pipeline(saved)),
+        game_streams.read_game_line_stream(spark, landing_path(folder, "game_lines")),
+        f"{root}/outcomes",
+        f"{root}/checkpoint",
+    ).awaitTermination()
+    return outcomes.read_outcomes(spark, f"{root}/outcomes")

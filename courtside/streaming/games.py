@@ -7,6 +7,8 @@ checkpoint. No watermark drops data: a line is counted however late it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,13 +74,16 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def write_epochs(updates: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
-    """Write each epoch's updated rows to a new folder per attempt. A replayed
-    epoch writes the same rows again under a new name; ``committed_epochs``
-    names one complete attempt of each."""
+def write_epochs(
+    updates: DataFrame, sink: str, checkpoint: str, condense: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """Write each epoch's updated rows to a new folder per attempt, after
+    ``condense`` if given. A replayed epoch writes the same rows again under a new
+    name; ``committed_epochs`` names one complete attempt of each."""
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         folder = fresh_name(f"epoch-{epoch_id:012d}-")
+        batch = condense(batch) if condense else batch
         batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.parquet(f"{sink}/{folder}")
 
     return (

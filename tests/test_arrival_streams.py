@@ -3,10 +3,16 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from courtside import queries
 from courtside.operators.team_stats import extra_statistics
 from courtside.sources.landing import LANDING_TABLES
-from courtside.streaming import arrivals, streaks
+from courtside.streaming import arrivals, outcomes, streaks
+from courtside.streaming.games import read_game_line_stream
+from courtside.streaming.predictions import read_request_stream
+from tests.conftest import data_dir
 from tests.test_deliveries import deliver, game
 
 
@@ -72,3 +78,57 @@ def test_columns_beyond_the_known_ones_are_kept(spark):
         (2, "Ash", 1, "RK", "1", 1.0), (2, "Ash", 4, "Luck", " .5", 0.5), (2, "Ash", 5, "Luck", "a,b", None),
         (3, "Birch", 1, "RK", None, None), (3, "Birch", 4, "Luck", None, None), (3, "Birch", 5, "Luck", None, None),
     ]
+
+
+def test_outcomes_come_once_whichever_side_arrives_first(spark, scratch_dir):
+    # Made-up requests and results. Team 1 is always the predicted winner, except that request 4 has no prediction.
+    sink, checkpoint = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "checkpoint")
+    at = [dt.datetime(2019, 2, day) for day in range(1, 10)]
+
+    def advance():
+        requests = read_request_stream(spark, os.path.join(scratch_dir, "matchup_requests*.parquet"))
+        scored = requests.withColumn("predicted_winner", F.when(F.col("request_id") != 4, F.col("team_1")))
+        lines = read_game_line_stream(spark, os.path.join(scratch_dir, "game_lines*.parquet"))
+        outcomes.start_outcomes_stream(spark, scored, lines, sink, checkpoint).awaitTermination()
+        rows = outcomes.read_outcomes(spark, sink).collect()
+        return sorted(
+            (r.request_id, r.game_date.day, r.team_1_score, r.team_2_score, r.result_received_at.day, r.actual_winner, r.correct)
+            for r in rows
+        )
+
+    deliver(spark, scratch_dir, "matchup_requests", "_1", [(1, at[0], "Birch", "Ash", 2019), (2, at[0], "Ash", "Ash", 2019)])
+    deliver(spark, scratch_dir, "game_lines", "_1", [result(1, 60, at[0]), ("a.txt", at[0], " ")])
+    assert advance() == []  # a tie
+    twice = [result(2, 70, at[3]), result(2, 70, at[2]), ("b.txt", at[4], game("01/02/2019", "Birch", 60, "Ash", 70))]
+    deliver(spark, scratch_dir, "game_lines", "_2", twice)
+    first = (1, 2, 60, 70, 3, "Ash", False)
+    assert advance() == [first]
+    later = [(3, at[5], "Ash", "Birch", 2019), (4, at[5], "Ash", "Birch", 2019), (5, at[5], "Ash", "Birch", 2018)]
+    deliver(spark, scratch_dir, "matchup_requests", "_2", later)
+    known = [first, (3, 2, 70, 60, 3, "Ash", True), (4, 2, 70, 60, 3, "Ash", None)]
+    assert advance() == known
+    deliver(spark, scratch_dir, "game_lines", "_3", [result(2, 70, at[8])])  # sent again
+    assert advance() == known
+    assert advance() == known
+
+
+def test_outcomes_equal_predictions_joined_with_games(spark):
+    folder = data_dir("sf0.001")
+    got = queries.prediction_outcomes_stream(spark, folder)
+    once = queries.predict_matchups(spark, folder).withColumn("n", F.count("*").over(Window.partitionBy("request_id")))
+    predicted = {r.request_id: r.predicted_winner for r in once.where("n = 1").collect()}  # one statistics row per side
+    assert predicted
+    games = {}
+    for g in queries.distinct_games(spark, folder).where("score_a != score_b").collect():
+        games.setdefault((g.college_season, g.team_a, g.team_b), []).append((g.game_date, {g.team_a: g.score_a, g.team_b: g.score_b}))
+    expected = []
+    for r in queries.matchup_requests(spark, folder).collect():
+        pair = (r.college_season, *sorted([r.team_1, r.team_2]))
+        if r.request_id in predicted and r.team_1 != r.team_2:
+            for day, score in games.get(pair, []):
+                winner = max(score, key=score.get)
+                expected.append((r.request_id, day, score[r.team_1], score[r.team_2], winner, predicted[r.request_id]))
+    rows = [r for r in got.collect() if r.request_id in predicted]
+    found = [(r.request_id, r.game_date, r.team_1_score, r.team_2_score, r.actual_winner, r.predicted_winner) for r in rows]
+    assert expected and sorted(found, key=str) == sorted(expected, key=str)
+    assert all(r.correct == (r.predicted_winner == r.actual_winner) for r in rows if r.predicted_winner)

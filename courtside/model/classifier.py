@@ -40,8 +40,6 @@ class TrainingConfig:
     epochs: int = 10
     seed: int = 105
     block_size: int = 128
-    # From this many training rows on, a tenth of them calibrates the network and doesn't train it.
-    separate_calibration_from: int = 10_000
 
 
 def standardize_stage(features: list[str], state: dict[str, tuple[float, float]]) -> SQLTransformer:

@@ -121,11 +121,7 @@ def train_and_save(
         width_map.setdefault(kind, 1)
 
     pipeline = classifier.build_pipeline(features, state, width_map, config)
-    learning = calibrating = train
-    if counts.get("train", 0) >= config.separate_calibration_from:
-        held_back = F.pmod(F.xxhash64(*features), F.lit(10)) == 0  # a game's repeated rows stay together
-        learning, calibrating = train.where(~held_back), train.where(held_back)
-    model = classifier.calibrated(pipeline.fit(learning), calibrating)
+    model = classifier.calibrated(pipeline.fit(train), train)
     train.unpersist()
 
     model.write().save(saved.pipeline)

@@ -20,6 +20,8 @@ from courtside.storage import cut_lineage
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Letters are counted in this many places; letters that share one only bring words closer.
 LETTER_PLACES = 64
+# Counts stop here, so that squared distances are exact; this too only brings words closer.
+MOST_LETTERS = 255
 # Words of a block that meet in one matrix; larger blocks are cut into parts.
 PART_WORDS = 2048
 # Rows of one matrix product.
@@ -50,7 +52,8 @@ def letter_counts(words: list[str]) -> np.ndarray:
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4") % LETTER_PLACES
     at = np.repeat(np.arange(len(words)) * LETTER_PLACES, lengths) + letters
-    return np.bincount(at, minlength=len(words) * LETTER_PLACES).reshape(-1, LETTER_PLACES).astype(np.float32)
+    counts = np.bincount(at, minlength=len(words) * LETTER_PLACES).reshape(-1, LETTER_PLACES)
+    return np.minimum(counts, MOST_LETTERS).astype(np.float32)
 
 
 def close_pairs(words: pd.DataFrame) -> pd.DataFrame:
@@ -97,6 +100,8 @@ def near_words(words: DataFrame) -> DataFrame:
         blocks.groupBy(F.pmod("block", F.lit(matrices)).alias("matrix"))
         .applyInPandas(close_pairs, "one string, other string")
         .where(F.levenshtein("one", "other") == 1)
+        # Words that share both halves meet twice, in either order.
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()
     )
     one, other = F.col("one"), F.col("other")

@@ -66,3 +66,20 @@ def test_words_of_texts(spark):
     rows = text_words(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert [tuple(r) for r in rows] == [(1, "zeitung"), (1, "zeitungen"), (1, "Übersetzen"), (1, "abcdefgh")]
     assert found(spark, []) == {}
+
+
+def test_rows_come_in_any_order(spark, monkeypatch):
+    plain = spelling.close_pairs
+
+    def mixed_up(words):
+        return plain(words.sample(frac=1, random_state=int(words["block"].iloc[0]) % 1000))
+
+    monkeypatch.setattr(spelling, "PART_WORDS", 3)
+    monkeypatch.setattr(spelling, "close_pairs", mixed_up)
+    words = made_up_words(3)
+    assert found(spark, words) == plain_variants(words)
+
+
+def test_very_long_words(spark):
+    words = ["ab" * 4000, "ab" * 4000 + "b", "ba" * 4001] * 2
+    assert found(spark, words) == plain_variants(words)

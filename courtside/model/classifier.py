@@ -1,4 +1,4 @@
-"""Win classifier: a feed-forward network trained with MLlib.
+"""Win classifier: a feed-forward network, saved and applied as an MLlib pipeline.
 
 The network has hidden layers of 128, 64 and 32 units and a two-class output
 and is trained on cross-entropy. Its input vector concatenates the
@@ -13,13 +13,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.model import network
 from courtside.model.normalizer import MIN_STDDEV, complete
 from courtside.model.vocabulary import CONFERENCE_WIDTH, PADDING_ID, TEAM_WIDTH
 
@@ -39,7 +48,7 @@ LOSS_EPSILON = 1e-7
 class TrainingConfig:
     epochs: int = 10
     seed: int = 105
-    block_size: int = 128
+    batch_rows: int = 256
 
 
 def standardize_stage(features: list[str], state: dict[str, tuple[float, float]]) -> SQLTransformer:
@@ -62,12 +71,10 @@ def text_id_stage() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def build_pipeline(
-    features: list[str],
-    state: dict[str, tuple[float, float]],
-    widths: dict[str, int],
-    config: TrainingConfig,
-) -> Pipeline:
+def input_stages(
+    features: list[str], state: dict[str, tuple[float, float]], widths: dict[str, int]
+) -> list[Transformer]:
+    """The stages that turn a row into the network's input vector."""
     hashers = [
         FeatureHasher(
             inputCols=[f"_{c}_{i}" for i in range(length)], outputCol=f"_h_{c}", numFeatures=int(widths[kind])
@@ -79,26 +86,51 @@ def build_pipeline(
         outputCol="_features",
         handleInvalid="keep",
     )
-    width = len(features) + sum(int(widths[kind]) for kind, _ in TEXT_INPUTS.values())
+    return [standardize_stage(features, state), text_id_stage(), *hashers, assembler]
+
+
+def network_model(
+    spark: SparkSession, layers: list[int], weights: np.ndarray
+) -> MultilayerPerceptronClassificationModel:
+    """MLlib's model with these weights: a fit that starts from them and takes no step."""
     mlp = MultilayerPerceptronClassifier(
         featuresCol="_features",
         labelCol="label",
-        layers=[width, *HIDDEN_LAYERS, 2],
-        maxIter=config.epochs,
-        blockSize=config.block_size,
-        seed=config.seed,
+        layers=layers,
+        initialWeights=Vectors.dense(weights.astype(float)),
+        maxIter=0,
         probabilityCol="_probability",
         predictionCol="_prediction",
         rawPredictionCol="_raw",
     )
-    return Pipeline(stages=[standardize_stage(features, state), text_id_stage(), *hashers, assembler, mlp])
+    return mlp.fit(spark.createDataFrame([(Vectors.sparse(layers[0], {}), 0.0)], ["_features", "label"]))
+
+
+def fit(
+    rows: DataFrame,
+    count: int,
+    features: list[str],
+    state: dict[str, tuple[float, float]],
+    widths: dict[str, int],
+    config: TrainingConfig,
+) -> PipelineModel:
+    """The calibrated classifier trained on the ``count`` rows of ``rows``."""
+    stages = input_stages(features, state, widths)
+    layers = [len(features) + sum(int(widths[kind]) for kind, _ in TEXT_INPUTS.values()), *HIDDEN_LAYERS, 2]
+    vectors = PipelineModel(stages).transform(network.task_shares(rows, count))
+    inputs = vectors.select(*network.vector_entries("_features"), "label")
+    inputs = inputs.persist(StorageLevel.DISK_ONLY)  # read in every pass
+    weights = network.train(inputs, layers, config.epochs, config.seed, config.batch_rows)
+    scaling = calibration(network.activations(inputs, layers, weights))
+    inputs.unpersist()
+    return PipelineModel([*stages, network_model(rows.sparkSession, layers, weights), scaling])
 
 
 PROBABILITY_COLUMN = "_win_probability"
 
 
-def calibrated(model: PipelineModel, rows: DataFrame) -> PipelineModel:
-    """``model`` with a last stage that rescales its probabilities to the outcomes of ``rows``.
+def calibration(outputs: DataFrame) -> LogisticRegressionModel:
+    """The last stage, which rescales probabilities to the outcomes in ``outputs`` (outputs, label).
 
     A two-input logistic regression on the network's output activations (Platt
     scaling). The activations are computed once, not once per pass.
@@ -112,25 +144,29 @@ def calibrated(model: PipelineModel, rows: DataFrame) -> PipelineModel:
         maxIter=10,
         regParam=0.0,
     )
-    outputs = model.transform(rows).select("_raw", "label").persist()
+    outputs = outputs.select(array_to_vector("outputs").alias("_raw"), "label").persist()
     last = scaling.fit(outputs)
     outputs.unpersist()
-    return PipelineModel(stages=[*model.stages, last])
-
-
-def probability_column(model: PipelineModel) -> str:
-    """The column holding the final class probabilities of a fitted pipeline."""
-    last = model.stages[-1]
-    return last.getOrDefault("probabilityCol")
+    return last
 
 
 def win_probability(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataFrame:
     """``rows`` with ``probability``: the model's chance that team 1 wins, NULL
-    when a feature is NULL or NaN. Only the input columns are kept."""
+    when a feature is NULL or NaN. Only the input columns are kept.
+
+    The network's and the last stage's weights are applied to many rows at once.
+    """
     keep = rows.columns
-    scored = model.transform(rows)
-    p = vector_to_array(F.col(probability_column(model)))[1]
-    return scored.select(*keep, F.when(complete(features), p).alias("probability"))
+    *inputs, mlp, scaling = model.stages
+    p = network.scaled_chance(
+        "_features",
+        mlp.getLayers(),
+        mlp.weights.toArray(),
+        scaling.coefficients.toArray(),
+        scaling.intercept,
+    )
+    vectors = PipelineModel(inputs).transform(rows)
+    return vectors.select(*keep, F.when(complete(features), p).alias("probability"))
 
 
 def pick_winner(scored: DataFrame) -> DataFrame:

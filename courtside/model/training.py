@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from courtside.model import classifier, normalizer, vocabulary
 from courtside.operators.sampling import random_split_column
 from courtside.plans import fs
-from courtside.sources.landing import spread
 from courtside.storage import cut_lineage, fresh_name
 
 
@@ -110,7 +109,6 @@ def train_and_save(
     }
     usable = prepared.where("usable")
     train = usable.where(F.col("split") == "train").drop("split", "usable")
-    train = spread(train).persist()  # every optimizer pass scans the training rows
     test = usable.where(F.col("split") == "test").drop("split", "usable")
 
     moments = normalizer.moments(train, features)  # test rows never inform them
@@ -120,9 +118,7 @@ def train_and_save(
     for kind in ("team", "conference"):
         width_map.setdefault(kind, 1)
 
-    pipeline = classifier.build_pipeline(features, state, width_map, config)
-    model = classifier.calibrated(pipeline.fit(train), train)
-    train.unpersist()
+    model = classifier.fit(train, counts.get("train", 0), features, state, width_map, config)
 
     model.write().save(saved.pipeline)
     moments.write.parquet(saved.table("moments"))

@@ -88,6 +88,16 @@ def test_ratings_stay_the_same_when_passed_on(spark):
     assert power_rank(spark.createDataFrame([], "college_season int, winner string, loser string")).count() == 0
 
 
+def test_ratings_that_settle_slowly(spark):
+    # Made up: a team that beats three others and loses to each, so that ratings swing for over 30 passes.
+    games = [(2020, *pair) for leaf in "abc" for pair in (("hub", leaf), (leaf, "hub"))]
+    rows = power_rank(spark.createDataFrame(games, "college_season int, winner string, loser string"), close=1e-3)
+    found = {r.team: r.rating for r in rows.collect()}
+    hub = 0.5325 / 0.2775
+    exact = {"hub": hub} | {leaf: (4 - hub) / 3 for leaf in "abc"}
+    assert found.keys() == exact.keys() and all(abs(found[t] / exact[t] - 1) < 1e-3 for t in exact)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

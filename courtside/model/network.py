@@ -19,6 +19,8 @@ LEARNING_RATE = 0.003
 GRADIENT_DECAY, SQUARE_DECAY = 0.9, 0.999
 # Fewer rows than this aren't worth a task of their own.
 TASK_ROWS = 50_000
+# Batches whose inputs are laid out together, so that the weights they use are looked up once.
+LAID_OUT_BATCHES = 8
 # Rows that are scored together.
 SCORED_ROWS = 1024
 
@@ -83,7 +85,9 @@ def used_part(places: pa.ListArray, amounts: pa.ListArray, layers: list[int]) ->
 
     Thus the work doesn't grow with the width that large vocabularies need.
     """
-    used, column = np.unique(places.flatten().to_numpy(), return_inverse=True)
+    place = places.flatten().to_numpy()
+    occurs = np.bincount(place, minlength=layers[0]) > 0
+    used, column = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[place]
     inputs = np.zeros((len(places), len(used)), dtype=np.float32)
     row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
     inputs[row, column] = amounts.flatten().to_numpy()
@@ -114,17 +118,19 @@ def train(rows: DataFrame, layers: list[int], passes: int, seed: int, batch_rows
             steps = seen = 0
             for batch in batches:
                 batch = batch.take(pa.array(rng.permutation(batch.num_rows)))
-                for at in range(0, batch.num_rows, batch_rows):
-                    some = batch.slice(at, batch_rows)
+                for at in range(0, batch.num_rows, LAID_OUT_BATCHES * batch_rows):
+                    some = batch.slice(at, LAID_OUT_BATCHES * batch_rows)
                     inputs, part, which = used_part(some.column("places"), some.column("amounts"), layers)
                     labels = some.column("label").to_numpy().astype(int)
-                    change = gradient(inputs, labels, own[which], part)
-                    steps += 1
-                    m = GRADIENT_DECAY * mean[which] + (1 - GRADIENT_DECAY) * change
-                    s = SQUARE_DECAY * square[which] + (1 - SQUARE_DECAY) * change * change
-                    mean[which], square[which] = m, s
-                    scale = np.sqrt(s / (1 - SQUARE_DECAY**steps)) + 1e-8
-                    own[which] -= rate / (1 - GRADIENT_DECAY**steps) * m / scale
+                    w, m, s = own[which], mean[which], square[which]
+                    for i in range(0, len(labels), batch_rows):
+                        change = gradient(inputs[i : i + batch_rows], labels[i : i + batch_rows], w, part)
+                        steps += 1
+                        m += (1 - GRADIENT_DECAY) * (change - m)
+                        s += (1 - SQUARE_DECAY) * (change * change - s)
+                        scale = np.sqrt(s / (1 - SQUARE_DECAY**steps)) + 1e-8
+                        w -= rate / (1 - GRADIENT_DECAY**steps) * m / scale
+                    own[which], mean[which], square[which] = w, m, s
                 seen += batch.num_rows
             if seen:
                 yield pa.RecordBatch.from_pydict({"weights": [own.tobytes()], "seen": [seen]})

@@ -10,6 +10,8 @@ split, when it is not. No join is forced by a hint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from courtside.columns import (
     SPREADS,
     WIDE_SIDE_COLUMNS,
 )
+from courtside.storage import cut_lineage
 
 EFG_COLUMNS = ["effective_field_goal_percentage", "effective_field_goal_percentage_allowed"]
 
@@ -135,6 +138,25 @@ def difference_training_set(games: DataFrame, stats: DataFrame) -> DataFrame:
     return difference_rows(joined, [F.col("team_1_won"), F.col("team_1"), F.col("team_2")])
 
 
+def chosen_difference_rows(games: DataFrame, stats: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of the difference training set that ``choose`` takes at random.
+
+    It chooses among games with the numbers of both statistics rows, so that the
+    statistics themselves are only moved for the chosen ones.
+    """
+    needed = ["team", "college_season", *FEATURE_INPUTS]
+    numbered = cut_lineage(stats.select(*needed).withColumn("row", F.monotonically_increasing_id()))
+    pairs = join_both_sides(
+        games.select("team_1", "team_2", "team_1_won", "college_season"),
+        numbered.select("team", "college_season", "row"),
+        ["row"],
+    )
+    chosen = cut_lineage(choose(pairs.select("team_1_won", "team_1", "team_2", "t1_row", "t2_row")))
+    for side in ("t1_", "t2_"):
+        chosen = prefixed(numbered, side, ["row", *FEATURE_INPUTS]).join(bounded_broadcast(chosen), f"{side}row")
+    return difference_rows(chosen, [F.col("team_1_won"), F.col("team_1"), F.col("team_2")])
+
+
 def difference_set_with_season(games: DataFrame, stats: DataFrame, extra: list[str] = ()) -> DataFrame:
     """The difference training set keeping each game's season (and ``extra`` game columns)."""
     cols = ["team_1", "team_2", "team_1_won", "college_season", *extra]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside import queries as q
 from courtside.columns import DOUBLE_STATS
+from courtside.operators.features import chosen_difference_rows
 from tests.conftest import data_dir
 
 FOLDER = "sf0.01"
@@ -38,6 +39,20 @@ def test_random_rows_are_a_sub_multiset(spark, training):
     assert contained(got, rows)
 
 
+def test_rows_are_chosen_before_statistics_are_joined(spark, training):
+    _, rows = training
+    seen = []
+
+    def everything(pairs):
+        seen.extend(pairs.columns)
+        return pairs
+
+    folder = data_dir(FOLDER)
+    got = chosen_difference_rows(q.game_rows(spark, folder), q.team_season_rows(spark, folder), everything)
+    assert as_counter(got) == rows
+    assert seen == ["team_1_won", "team_1", "team_2", "t1_row", "t2_row"]
+
+
 def test_bernoulli_sample_size_and_content(spark, training):
     _, rows = training
     n = sum(rows.values())

@@ -2,18 +2,17 @@
 
 A line is the set of its runs of five words (a shorter line is one run). A line
 goes when an earlier one, by document id and place, has a Jaccard similarity of
-at least ``SIMILAR``. Equal lines collapse first, so what is joined has no copies. Two similar sets must share one of their rarest runs: only those are
-joined on, with filters by length and position, and what remains is verified on
-the whole sets.
+at least ``SIMILAR``. Equal lines collapse first, so what is joined has no copies. Two
+similar sets must share one of their rarest runs: only those are joined on, with filters
+by length and position, and what remains is verified on the whole sets.
 
-Most lines of a large family match its first line, the one just before or the one
-with the most exact copies. These are tried first; only lines without a match meet
-all earlier ones.
+Every pair of similar lines is found. A copy is linked to the first line that equals
+it, whose links are the copy's too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -92,15 +91,25 @@ def may_match(a: str, b: str) -> Column:
     )
 
 
+def paired_sets(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(doc_id, line_no, runs) for the lines in ``pairs``, and for a few whose hash is the same."""
+    sides = F.array(F.xxhash64("doc_id", "line_no"), F.xxhash64("to_doc", "to_line"))
+    wanted = pairs.select(F.explode(sides).alias("wanted")).distinct()
+    return cut_lineage(
+        lines.join(bounded_broadcast(wanted), F.xxhash64("doc_id", "line_no") == F.col("wanted"), "left_semi")
+        .select("doc_id", "line_no", line_runs(F.col("line")).alias("runs"))
+        .dropDuplicates(["doc_id", "line_no"])
+    )
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (doc_id, line_no, to_doc, to_line) whose whole sets are similar."""
+    """The distinct pairs (doc_id, line_no, to_doc, to_line) whose whole sets are similar."""
     others = sets.select(
         F.col("doc_id").alias("to_doc"), F.col("line_no").alias("to_line"), F.col("runs").alias("to_runs")
     )
     shared = F.size(F.array_intersect("runs", "to_runs"))
     return (
-        pairs.distinct()
-        .join(sets, ["doc_id", "line_no"])
+        pairs.join(sets, ["doc_id", "line_no"])
         .join(others, ["to_doc", "to_line"])
         .where(shared * (PARTS + SIMILAR) >= (F.size("runs") + F.size("to_runs")) * SIMILAR)
         .select("doc_id", "line_no", "to_doc", "to_line")
@@ -108,9 +117,9 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def line_matches(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, to_doc, to_line): an earlier line for each line to remove.
+    """(doc_id, line_no, to_doc, to_line): every earlier similar line of each line to remove.
 
-    ``docs`` has (doc_id, text). Rows that share an id and a text count as one.
+    Lines that equal an earlier one are linked to the first of these only. ``docs`` has (doc_id, text). Rows that share an id and a text count as one.
     """
     lines = text_lines(docs)
     keys = [F.xxhash64("line").alias("key_1"), F.xxhash64(F.lit(1), "line").alias("key_2")]
@@ -132,7 +141,6 @@ def line_matches(docs: DataFrame) -> DataFrame:
     )
 
     # Most runs have one member. The others are found from the runs alone, before lines are shuffled.
-    member = F.struct(place.alias("place"), "size", "at", "copies")
     common = cut_lineage(
         first.select(F.explode("first.prefix").alias("run"))
         .groupBy("run")
@@ -141,39 +149,17 @@ def line_matches(docs: DataFrame) -> DataFrame:
         .select("run")
     )
     shared = cut_lineage(
-        first.select("first.place.*", "first.size", "copies", F.posexplode("first.prefix").alias("at", "run"))
+        first.select("first.place", "first.size", F.posexplode("first.prefix").alias("at", "run"))
         .join(bounded_broadcast(common), "run")
-        .select("run", member.alias("b"))
-    )
-    ranked = Window.partitionBy("run").orderBy("b.place")
-    earlier = ranked.rowsBetween(Window.unboundedPreceding, -1)
-    near = [F.first("b").over(ranked), F.lag("b").over(ranked), F.max_by("b", "b.copies").over(earlier)]
-    tried = (
-        shared.withColumn("near", F.array_distinct(F.array(*near)))
-        .select("b", F.explode("near").alias("a"))
-        .where(F.col("a.place") < F.col("b.place"))
-        .where(may_match("a", "b"))
-    )
-
-    def as_pairs(found: DataFrame) -> DataFrame:
-        return found.select("b.place.*", F.col("a.place.doc_id").alias("to_doc"), F.col("a.place.line_no").alias("to_line"))
-
-    members = shared.select("b.place.*").distinct()
-    sets = cut_lineage(
-        lines.join(bounded_broadcast(members), ["doc_id", "line_no"])
-        .select("doc_id", "line_no", line_runs(F.col("line")).alias("runs"))
-        .dropDuplicates(["doc_id", "line_no"])
-    )
-    matched = cut_lineage(verified(as_pairs(tried), sets))
-    open_lines = shared.join(
-        bounded_broadcast(matched.select(F.struct("doc_id", "line_no").alias("done")).distinct()),
-        F.col("b.place") == F.col("done"),
-        "left_anti",
+        .select("run", F.struct("place", "size", "at").alias("b"))
     )
-    rest = open_lines.join(shared.withColumnRenamed("b", "a"), "run").where(
-        (F.col("a.place") < F.col("b.place")) & may_match("a", "b")
+    pairs = cut_lineage(
+        shared.join(shared.withColumnRenamed("b", "a"), "run")
+        .where((F.col("a.place") < F.col("b.place")) & may_match("a", "b"))
+        .select("b.place.*", F.col("a.place.doc_id").alias("to_doc"), F.col("a.place.line_no").alias("to_line"))
+        .distinct()
     )
-    return copies.unionByName(matched).unionByName(verified(as_pairs(rest), sets))
+    return copies.unionByName(verified(pairs, paired_sets(pairs, lines)))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

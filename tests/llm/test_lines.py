@@ -2,7 +2,7 @@
 
 import random
 
-from courtside.llm.lines import without_repeated_lines
+from courtside.llm.lines import line_matches, without_repeated_lines
 from tests.llm.texts import edited, text
 
 
@@ -55,6 +55,22 @@ def test_removes_what_an_earlier_line_resembles(spark):
     assert counts[900] == counts[901] == counts[902] == 0 and counts[903] == 2
 
 
+def test_links_a_line_to_every_earlier_similar_one(spark):
+    docs = [(d, t) for d, t in corpus() if t]
+    first, expected = {}, set()
+    for doc_id, t in docs:
+        for line_no, line in enumerate(t.lower().split("\n")):
+            if line in first:
+                expected.add((doc_id, line_no, *first[line][0]))
+            elif line.strip():
+                own = runs(line)
+                similar = [place for place, s in first.values() if 5 * len(own & s) >= 4 * len(own | s)]
+                expected |= {(doc_id, line_no, *place) for place in similar}
+                first[line] = (doc_id, line_no), own
+    found = [tuple(r) for r in line_matches(spark.createDataFrame(docs, "doc_id long, text string")).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     line = "one line that is said again and again"
     rows = [(1, line), (1, line), (2, line), (None, line), (None, "another line entirely")]

@@ -4,7 +4,7 @@ A line is the set of its runs of five words (a shorter line is one run). A line
 goes when an earlier one, by document id and place, has a Jaccard similarity of
 at least ``SIMILAR``. Equal lines collapse first, so what is joined has no copies. Two
 similar sets must share one of their rarest runs: only those are joined on, with filters
-by length and position, and what remains is verified on the whole sets.
+by length, position and parity, and what remains is verified on the whole sets.
 
 Every pair of similar lines is found. A copy is linked to the first line that equals
 it, whose links are the copy's too.
@@ -75,8 +75,18 @@ def rarest_first(runs: Column, counts: Column) -> Column:
     )
 
 
+def parity(runs: Column) -> Column:
+    """64 bits, of which each run flips one. Sets that differ in n runs differ in at most n bits."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        runs,
+        F.lit(0).cast("long"),
+        lambda bits, run: bits.bitwiseXOR(F.call_function("shiftleft", one, run.bitwiseAND(F.lit(63)).cast("int"))),
+    )
+
+
 def may_match(a: str, b: str) -> Column:
-    """Length and position filters for two sets that share a run of their prefixes.
+    """Length, position and parity filters for two sets that share a run of their prefixes.
 
     The first run that two sets share has nothing shared before it, so they have
     no more in common than what follows it in either. Later shared runs may fail
@@ -84,10 +94,12 @@ def may_match(a: str, b: str) -> Column:
     """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     most = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
+    apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     return (
         (size_a * PARTS >= size_b * SIMILAR)
         & (size_b * PARTS >= size_a * SIMILAR)
         & (most * (PARTS + SIMILAR) >= (size_a + size_b) * SIMILAR)
+        & (apart * (PARTS + SIMILAR) <= (size_a + size_b) * (PARTS - SIMILAR))
     )
 
 
@@ -128,11 +140,12 @@ def line_matches(docs: DataFrame) -> DataFrame:
     prefix = F.slice(rarest_first(F.col("runs"), counts), F.lit(1), F.floor(F.size("runs") / PARTS).cast("int") + 1)
     first = cut_lineage(
         lines.select(*keys, place.alias("place"), line_runs(F.col("line")).alias("runs"))
-        .select("key_1", "key_2", "place", F.size("runs").alias("size"), prefix.alias("prefix"))
+        .select("key_1", "key_2", "place", F.size("runs").alias("size"), parity(F.col("runs")).alias("parity"), prefix.alias("prefix"))
         .groupBy("key_1", "key_2")
-        .agg(F.min(F.struct("place", "size", "prefix")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("place", "size", "parity", "prefix")).alias("first"), F.count("*").alias("copies"))
+        .select("key_1", "key_2", "copies", "first.place.*", "first.size", "first.parity", "first.prefix")
     )
-    repeated = first.where("copies > 1").select("key_1", "key_2", "first.place")
+    repeated = first.where("copies > 1").select("key_1", "key_2", place.alias("place"))
     copies = (
         lines.select("doc_id", "line_no", *keys)
         .join(bounded_broadcast(repeated), ["key_1", "key_2"])
@@ -142,21 +155,23 @@ def line_matches(docs: DataFrame) -> DataFrame:
 
     # Most runs have one member. The others are found from the runs alone, before lines are shuffled.
     common = cut_lineage(
-        first.select(F.explode("first.prefix").alias("run"))
+        first.select(F.explode("prefix").alias("run"))
         .groupBy("run")
         .agg(F.count("*").alias("members"))
         .where("members > 1")
         .select("run")
     )
     shared = cut_lineage(
-        first.select("first.place", "first.size", F.posexplode("first.prefix").alias("at", "run"))
+        first.select("doc_id", "line_no", "size", "parity", F.posexplode("prefix").alias("at", "run"))
         .join(bounded_broadcast(common), "run")
-        .select("run", F.struct("place", "size", "at").alias("b"))
     )
+    # Both sides are the same columns, so that they are shuffled once.
+    earlier = F.struct("a.doc_id", "a.line_no") < F.struct("b.doc_id", "b.line_no")
     pairs = cut_lineage(
-        shared.join(shared.withColumnRenamed("b", "a"), "run")
-        .where((F.col("a.place") < F.col("b.place")) & may_match("a", "b"))
-        .select("b.place.*", F.col("a.place.doc_id").alias("to_doc"), F.col("a.place.line_no").alias("to_line"))
+        shared.alias("a")
+        .join(shared.alias("b"), F.col("a.run") == F.col("b.run"))
+        .where(earlier & may_match("a", "b"))
+        .select("b.doc_id", "b.line_no", F.col("a.doc_id").alias("to_doc"), F.col("a.line_no").alias("to_line"))
         .distinct()
     )
     return copies.unionByName(verified(pairs, paired_sets(pairs, lines)))

@@ -2,7 +2,9 @@
 
 import random
 
-from courtside.llm.lines import line_matches, without_repeated_lines
+from pyspark.sql import functions as F
+
+from courtside.llm.lines import line_matches, paired_sets, parity, without_repeated_lines
 from tests.llm.texts import edited, text
 
 
@@ -82,3 +84,19 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     found = without_repeated_lines(spark.createDataFrame(shared, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, line), (5, shared[1][1]), (5, "something else")]
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_lines_of_pairs_are_compared_whole(spark):
+    lines = spark.createDataFrame([(d, 0, f"line {d}") for d in range(100)], "doc_id long, line_no int, line string")
+    pairs = spark.createDataFrame([(7, 0, 3, 0), (9, 0, 3, 0)], "doc_id long, line_no int, to_doc long, to_line int")
+    assert sorted(r.doc_id for r in paired_sets(pairs, lines).collect()) == [3, 7, 9]
+
+
+def test_parity_differs_in_no_more_bits_than_runs(spark):
+    rng, rows = random.Random(3), []
+    for _ in range(200):
+        common = [rng.getrandbits(62) for _ in range(rng.randint(0, 90))]
+        rows.append(tuple(common + [rng.getrandbits(62) for _ in range(rng.randint(0, 9))] for _ in range(2)))
+    apart = F.bit_count(parity(F.col("a")).bitwiseXOR(parity(F.col("b"))))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", apart.alias("apart")).collect()
+    assert all(r.apart <= len(set(r.a) ^ set(r.b)) for r in found) and any(r.apart for r in found)

@@ -61,6 +61,12 @@ def test_header_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)" in text
 
 
+def test_rating_index_reads_the_pairs_once_per_step(spark):
+    physical = q.rating_percentage_index(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    # opponents' means, and both means to each team's record
+    assert sum("Join" in line for line in physical.splitlines()) == 3
+
+
 def test_games_are_streamed_and_the_dimension_broadcast(spark):
     df = q.difference_training_set(spark, data_dir("sf0.001"))
     physical = df._jdf.queryExecution().sparkPlan().toString()

@@ -3,13 +3,15 @@ brute-force answers on the landing tables."""
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtside import queries as q
-from courtside.columns import DOUBLE_STATS
+from courtside.columns import DOUBLE_STATS, FEATURE_COLUMNS
 from courtside.operators.features import chosen_difference_rows
+from courtside.storage import cut_lineage, shared_dir
 from tests.conftest import data_dir
 
 FOLDER = "sf0.01"
@@ -132,3 +134,19 @@ def test_sampled_normalizer_is_close_to_the_exact_moments(spark):
         assert abs(r.mean - m) <= 4 * math.sqrt(v / r.sampled_rows)
         assert abs(r.variance - v) <= 4 * v * math.sqrt(2 / r.sampled_rows) + 1e-9
         assert abs(r.sampled_rows - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+
+
+def test_normalizing_keeps_far_less_than_a_checkpoint(spark, monkeypatch):
+    def kept(job):
+        before = total()
+        job()
+        return total() - before
+
+    def total():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+
+    numbers = [(F.xxhash64("id", F.lit(c)) % 300 / 10).alias(c) for c in FEATURE_COLUMNS]
+    names = [F.concat(F.lit("Team "), F.col("id") % 300).alias(c) for c in ("team_1", "team_2")]
+    rows = spark.range(0, 50_000, 1, 2).select(*names, (F.col("id") % 2 == 0).alias("team_1_won"), *numbers)
+    monkeypatch.setattr(q, "difference_training_set", lambda *_: rows)
+    assert 2 * kept(lambda: q.normalize_features(spark, "")) < kept(lambda: cut_lineage(rows))
